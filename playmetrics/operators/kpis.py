@@ -152,14 +152,25 @@ def top_songs(rows: DataFrame, k: int = TOP_SONGS, by: Sequence[str] = ()) -> Da
                     "song_rank", F.lit("top_songs").alias("metric_type")))
 
 
-def kpi_tables(rows: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The six KPI tables by name, from one set of KPI rows."""
+def kpi_tables(rows: DataFrame, by: Sequence[str] = (), checkpoint: bool = False
+               ) -> dict[str, DataFrame]:
+    """The six KPI tables by name, from one set of KPI rows.
+
+    Four tables are projections of one per-(date, genre) aggregate and two
+    more come from the song aggregate. With ``checkpoint=True`` both small
+    aggregates are computed once and saved to the checkpoint folder, so
+    callers that combine several tables (serving loads) scan the plays twice
+    in total rather than once per table.
+    """
     kpis = genre_kpis(rows, by)
+    songs = top_songs(rows, by=by)
+    if checkpoint:
+        kpis, songs = kpis.checkpoint(), songs.checkpoint()
     return {
         "genre_listen_count": genre_listen_count(kpis, by),
         "unique_listeners": unique_listeners(kpis, by),
         "total_listening_time": total_listening_time(kpis, by),
         "avg_listening_time": avg_listening_time(kpis, by),
-        "top_songs": top_songs(rows, by=by),
+        "top_songs": songs,
         "top_genres": top_genres(kpis, by=by),
     }
