@@ -166,6 +166,12 @@ def kpi_tables(rows: DataFrame, by: Sequence[str] = (), checkpoint: bool = False
     songs = top_songs(rows, by=by)
     if checkpoint:
         kpis, songs = kpis.checkpoint(), songs.checkpoint()
+    return kpi_tables_from(kpis, songs, by)
+
+
+def kpi_tables_from(kpis: DataFrame, songs: DataFrame, by: Sequence[str] = ()
+                    ) -> dict[str, DataFrame]:
+    """The six KPI tables from the per-(date, genre) KPIs and the top songs."""
     return {
         "genre_listen_count": genre_listen_count(kpis, by),
         "unique_listeners": unique_listeners(kpis, by),

@@ -27,7 +27,7 @@ from playmetrics.plans.common import (
     with_ctes,
 )
 from playmetrics.session import run_folder
-from playmetrics.sinks.parquet import read_enriched, write_enriched
+from playmetrics.sinks.parquet import read_day, read_enriched, write_enriched
 
 
 def enriched_plays(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -247,3 +247,21 @@ ORDER BY listen_time ASC NULLS LAST, user_id ASC NULLS LAST, track_id ASC NULLS
          id ASC NULLS LAST, track_name ASC NULLS LAST, track_genre ASC NULLS LAST,
          user_country ASC NULLS LAST, source_file ASC NULLS LAST
 LIMIT 20""")
+
+
+DAY_PARTITION_COLUMNS = ["track_id", "user_id", "listen_time", "track_genre", "track_name",
+                         "duration_seconds", "listen_date", "source_file"]
+
+
+def day_partition_read(spark: SparkSession, root: str, day: str = "2024-06-15") -> DataFrame:
+    """Store enriched plays by day, then read back only the stored folder of ``day``."""
+    t = inputs(spark, root)
+    path = run_folder(spark, "enriched_plays")
+    write_enriched(enriched(t), path)
+    return read_day(spark, path, day).select(*DAY_PARTITION_COLUMNS)
+
+
+DAY_PARTITION_READ_SQL = with_ctes(ENRICHED_PLAYS_CTES, """
+SELECT track_id, user_id, listen_time, track_genre, track_name, duration_seconds, listen_date,
+       source_file
+FROM enriched WHERE listen_date = DATE '2024-06-15'""")
