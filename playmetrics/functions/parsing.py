@@ -26,11 +26,26 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_DIGITS = "0123456789"
+# Shapes of readable play times once every digit is replaced by 'D'.
+LISTEN_TIME_SHAPES = tuple(
+    f"DDDD-DD-DD{sep}DD:DD:DD" + (f".{'D' * n}" if n else "")
+    for sep in (" ", "T") for n in range(0, 7))
+
+
+def _shape(c: Column) -> Column:
+    """The text with every digit replaced by 'D' (a cheap character-class check)."""
+    return F.translate(c, _DIGITS, "D" * len(_DIGITS))
+
+
 def parse_user_id(c: str | Column) -> Column:
-    """Listener id text to bigint; NULL unless the text is digits (spaces around allowed)."""
+    """Listener id text to bigint; NULL unless the text is digits (spaces around allowed).
+
+    Same rule as ``USER_ID_PATTERN``, checked without a regular expression:
+    the text may hold only digits and spaces, and the trimmed text must cast.
+    """
     c = _col(c)
-    return F.when(c.rlike(USER_ID_PATTERN),
-                  F.regexp_extract(c, USER_ID_PATTERN, 1).try_cast("bigint"))
+    return F.when(F.translate(c, _DIGITS + " ", "") == "", F.trim(c).try_cast("bigint"))
 
 
 def parse_listen_time(c: str | Column) -> Column:
@@ -38,11 +53,11 @@ def parse_listen_time(c: str | Column) -> Column:
 
     Only 'YYYY-MM-DD HH:MM:SS' with a space or 'T' and an optional fraction of
     up to six digits is read; the fraction is kept. Anything else, including
-    impossible calendar values, gives NULL.
+    impossible calendar values, gives NULL. The form is checked by the text's
+    shape (``LISTEN_TIME_PATTERN`` as a set lookup), then cast.
     """
     c = _col(c)
-    return F.when(c.rlike(LISTEN_TIME_PATTERN),
-                  F.regexp_replace(c, "T", " ").try_cast("timestamp"))
+    return F.when(_shape(c).isin(*LISTEN_TIME_SHAPES), c.try_cast("timestamp"))
 
 
 def is_decimal_text(c: str | Column) -> Column:

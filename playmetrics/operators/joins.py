@@ -22,10 +22,21 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_LIMIT
 
 
+# Measured sizes by (plan, input files), so repeated reports over an unchanged
+# dimension do not measure it again.
+_MEASURED: dict[tuple, int] = {}
+
+
 def measured_bytes(df: DataFrame) -> int:
-    """Bytes of the rows' JSON text: a size measure of a dimension, one small job."""
-    total = df.select(F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("n")).first()
-    return int(total["n"] or 0)
+    """Bytes of the rows' JSON text: a size measure of a dimension, one small job.
+
+    The result is remembered for the same plan over the same input files.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if key not in _MEASURED:
+        total = df.select(F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("n")).first()
+        _MEASURED[key] = int(total["n"] or 0)
+    return _MEASURED[key]
 
 
 def sized_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
