@@ -48,7 +48,7 @@ def kpi_rows(t: TableSet, by: Sequence[str] = ()) -> DataFrame:
     return kpis.kpi_rows_from_clean(clean(t), t.listeners, t.tracks, by)
 
 
-# DuckDB reference SQL shared by the reports' tests: the same inputs as views named
+# DuckDB SQL shared by the reports' tests: the same inputs as views named
 # after the tables, the accepted files, parsed and clean plays, and enriched plays.
 ACCEPTED_FILES_CTE = r"""
 accepted AS (
