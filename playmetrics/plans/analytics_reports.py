@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import analytics, approx, kpis
+from playmetrics.operators import analytics, approx, genre_model, kpis
 from playmetrics.plans.common import (
     CLEAN_PLAYS_CTES,
     ENRICHED_PLAYS_CTES,
@@ -342,3 +342,8 @@ def approx_listening_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def sampled_genre_estimates(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Plays per day and genre estimated from a one-percent sample of enriched plays."""
     return approx.sampled_genre_counts(enriched(inputs(spark, root)), 0.01, seed)
+
+
+def genre_from_audio_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Genre predicted from audio features for held-out catalog rows (id % 5 = 0)."""
+    return genre_model.predict_genres(inputs(spark, root).tracks)

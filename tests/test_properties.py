@@ -135,3 +135,12 @@ def test_sampled_estimates(spark, root):
         n = exact[(r.date, r.track_genre)].listen_count
         outside += abs(r.est_listen_count - n) > 4 * math.sqrt(99 * n)
     assert outside <= 0.01 * len(exact)
+
+
+def test_genre_classifier_beats_majority_threefold(spark, root):
+    pdf = analytics_reports.genre_from_audio_classifier(spark, root).toPandas()
+    tracks = inputs(spark, root).tracks.where("id IS NOT NULL AND track_genre IS NOT NULL")
+    assert len(pdf) == tracks.where("id % 5 = 0").count()
+    accuracy = (pdf.track_genre == pdf.predicted_genre).mean()
+    majority = pdf.track_genre.value_counts(normalize=True).max()
+    assert accuracy >= 3 * majority
