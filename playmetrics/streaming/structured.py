@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics import schemas
-from playmetrics.operators import enrich
+from playmetrics.operators import enrich, kpis
 from playmetrics.operators.joins import sized_broadcast
 from playmetrics.sinks.parquet import ENRICHED_SCHEMA
 
@@ -178,3 +178,42 @@ def hourly_hot_tracks(stream: DataFrame, readable_files: DataFrame, table: str,
     hour = Window.partitionBy("hour_start")
     shared = current.withColumn("share", F.col("plays") / F.sum("plays").over(hour))
     return shared.where((F.col("plays") >= min_plays) & (F.col("share") >= min_share))
+
+
+def ingest_and_archive(spark: SparkSession, landing_dir: str, archive_dir: str,
+                       readable_files: DataFrame, listeners: DataFrame, tracks: DataFrame,
+                       store_root: str, checkpoint: str, fmt: str = "parquet",
+                       run_date=None, files_per_trigger: int = 1) -> None:
+    """Ingest landed stream files once each, recompute touched days' KPIs, archive the files.
+
+    Each micro-batch stores its files' enriched plays under
+    ``{store_root}/enriched/batch_id=N/`` (a replayed batch rewrites its own
+    folder), then recomputes the per-(date, genre) KPIs of the days it
+    touched from everything stored so far and replaces those days in
+    ``{store_root}/kpis``. Spark's file source moves each consumed file to
+    ``archive_dir`` once its batch has committed; files never read stay put.
+    A restart resumes from ``checkpoint``: no file is skipped or read twice.
+    """
+    stream = (spark.readStream.format(fmt).schema(PLAY_FILE_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxFileAge", "36500d")
+              .option("cleanSource", "archive")
+              .option("sourceArchiveDir", archive_dir)
+              .load(landing_dir))
+    enriched = enrich.enrich(clean_stream(stream, readable_files), listeners, tracks, run_date)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch_path = f"{store_root}/enriched/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("listen_date").parquet(batch_path)
+        days = [r.listen_date for r in spark.read.schema(ENRICHED_SCHEMA).parquet(batch_path)
+                .select("listen_date").distinct().collect()]
+        if not days:
+            return
+        stored = (spark.read.schema(T.StructType(ENRICHED_SCHEMA.fields + [
+            T.StructField("batch_id", T.LongType())])).parquet(f"{store_root}/enriched")
+            .where(F.col("listen_date").isin(days)))
+        touched = kpis.genre_kpis(kpis.kpi_rows_from_enriched(stored))
+        (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(f"{store_root}/kpis"))
+
+    _run(enriched.writeStream.foreachBatch(step), checkpoint)
