@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import analytics, approx, genre_model, kpis
+from playmetrics.operators import analytics, approx, genre_model, kpis, taste_clusters
 from playmetrics.plans.common import (
     CLEAN_PLAYS_CTES,
     ENRICHED_PLAYS_CTES,
@@ -347,3 +347,8 @@ def sampled_genre_estimates(spark: SparkSession, root: str, seed: int = 7) -> Da
 def genre_from_audio_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Genre predicted from audio features for held-out catalog rows (id % 5 = 0)."""
     return genre_model.predict_genres(inputs(spark, root).tracks)
+
+
+def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Active listeners in eight taste clusters by how their plays spread over genres."""
+    return taste_clusters.taste_clusters(enriched(inputs(spark, root)), k=8)

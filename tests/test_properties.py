@@ -144,3 +144,20 @@ def test_genre_classifier_beats_majority_threefold(spark, root):
     accuracy = (pdf.track_genre == pdf.predicted_genre).mean()
     majority = pdf.track_genre.value_counts(normalize=True).max()
     assert accuracy >= 3 * majority
+
+
+def test_taste_clusters_are_a_kmeans_fixed_point(spark, root):
+    import numpy as np
+
+    from playmetrics.operators.taste_clusters import taste_vectors
+    from playmetrics.plans.common import enriched
+
+    got = analytics_reports.listener_taste_clusters(spark, root).toPandas()
+    vectors, columns = taste_vectors(enriched(inputs(spark, root)))
+    joined = vectors.toPandas().merge(got, on="user_id")
+    assert len(joined) == len(got) == vectors.count()
+    x, label = joined[columns].to_numpy(), joined["cluster"].to_numpy()
+    assert set(label) == set(range(8))
+    centers = np.array([x[label == i].mean(axis=0) for i in range(8)])
+    dist = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
+    assert (dist[np.arange(len(x)), label] - dist.min(axis=1)).max() <= 1e-9
