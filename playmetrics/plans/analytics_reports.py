@@ -10,7 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import analytics, approx, genre_model, kpis, taste_clusters
+from playmetrics.operators import (
+    analytics,
+    approx,
+    forecast,
+    genre_model,
+    kpis,
+    taste_clusters,
+)
 from playmetrics.plans.common import (
     CLEAN_PLAYS_CTES,
     ENRICHED_PLAYS_CTES,
@@ -352,3 +359,10 @@ def genre_from_audio_classifier(spark: SparkSession, root: str) -> DataFrame:
 def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Active listeners in eight taste clusters by how their plays spread over genres."""
     return taste_clusters.taste_clusters(enriched(inputs(spark, root)), k=8)
+
+
+def daily_plays_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
+    """Plays per genre forecast for the ``horizon`` days after the history ends."""
+    daily = kpis.genre_kpis(kpi_rows(inputs(spark, root))).select(
+        "date", "track_genre", "listen_count")
+    return forecast.forecast_plays(daily, horizon)
