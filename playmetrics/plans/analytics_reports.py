@@ -16,6 +16,7 @@ from playmetrics.operators import (
     forecast,
     genre_model,
     kpis,
+    recommend,
     taste_clusters,
 )
 from playmetrics.plans.common import (
@@ -366,3 +367,8 @@ def daily_plays_forecast(spark: SparkSession, root: str, horizon: int = 7) -> Da
     daily = kpis.genre_kpis(kpi_rows(inputs(spark, root))).select(
         "date", "track_genre", "listen_count")
     return forecast.forecast_plays(daily, horizon)
+
+
+def recommend_tracks_implicit(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Ten tracks per listener they never played, from latent factors of their plays."""
+    return recommend.recommend_unplayed(clean(inputs(spark, root)), k=k)

@@ -33,3 +33,42 @@ def test_forecast_fills_days_without_plays(spark):
     df = spark.createDataFrame(rows, "date date, track_genre string, listen_count long")
     got = [r.forecast_plays for r in forecast_plays(df).collect() if r.track_genre is None]
     assert len(got) == 7 and all(10 <= v <= 30 for v in got)
+
+
+def _plays(spark, pairs):
+    rows = [(u, t, dt.datetime(2024, 6, 1, 12), "f.csv") for u, t, n in pairs for _ in range(n)]
+    return spark.createDataFrame(
+        rows, "user_id bigint, track_id string, listen_time timestamp, source_file string")
+
+
+def test_dense_index_numbers_every_key_once(spark):
+    from playmetrics.operators.recommend import dense_index
+
+    df = spark.createDataFrame([(f"t{i % 37}",) for i in range(200)], "track_id string")
+    got = sorted(r.i for r in dense_index(df, "track_id", "i", buckets=8).collect())
+    assert got == list(range(37))
+
+
+def test_recommendations_find_the_held_out_track(spark):
+    from playmetrics.operators.recommend import recommend_unplayed
+
+    # Made-up listening: two taste groups of 20 listeners, each with ten tracks of its own;
+    # every listener skips one track of their group. Thirty rare tracks get one play each.
+    pairs, held_out = [], {}
+    for group in ("a", "b"):
+        for n in range(20):
+            user = (0 if group == "a" else 100) + n
+            skip = f"{group}{n % 10}"
+            held_out[user] = skip
+            pairs += [(user, f"{group}{j}", 3) for j in range(10) if f"{group}{j}" != skip]
+    pairs += [((i % 20) + (0 if i % 2 == 0 else 100), f"r{i}", 1) for i in range(30)]
+    recs = recommend_unplayed(_plays(spark, pairs), k=10, rank=4, max_iter=15, seed=3).collect()
+    played = {(u, t) for u, t, _ in pairs}
+    assert not any((r.user_id, r.track_id) in played for r in recs)
+    by_user: dict = {}
+    for r in recs:
+        by_user.setdefault(r.user_id, []).append(r)
+    assert all(len(v) == 10 for v in by_user.values())
+    hits = sum(1 for u, t in held_out.items()
+               if t in {r.track_id for r in by_user[u] if r.rec_rank <= 3})
+    assert hits >= 0.8 * len(held_out)
