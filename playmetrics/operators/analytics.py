@@ -17,6 +17,8 @@ from playmetrics.functions.parsing import decimal_value, duration_ms_value, inte
 from playmetrics.operators.joins import join_dimension
 
 SESSION_GAP_SECONDS = 30 * 60
+# Width of the time buckets sessions are first cut in (see listening_sessions).
+SESSION_BUCKET_SECONDS = 15 * 60
 
 
 def _day(c: str = "listen_time") -> F.Column:
@@ -240,18 +242,22 @@ def country_top_tracks(clean: DataFrame, listeners: DataFrame, k: int = 5) -> Da
                     F.col("plays").cast("bigint").alias("plays")))
 
 
-def listening_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def listening_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                       bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Split each listener's plays into sessions separated by more than ``gap_seconds``.
 
     Two phases keep a heavy listener from landing in one task: plays are
-    first split into pieces within (listener, hour) partitions, then the
-    much smaller set of pieces is chained per listener, a piece joining the
-    previous one when the gap between them is at most ``gap_seconds``.
+    first split into pieces within (listener, time bucket) partitions, then
+    the much smaller set of pieces is chained per listener, a piece joining
+    the previous one when the gap between them is at most ``gap_seconds``.
+    A listener has at most one piece per bucket and session, so even an
+    account holding a large share of all plays chains only a few thousand
+    pieces a month, while its plays are sorted in many bucket-sized tasks.
     """
     gap_us = gap_seconds * 1_000_000
-    plays = clean.select("user_id", "track_id", "listen_time",
-                         F.unix_micros("listen_time").alias("t"),
-                         F.date_trunc("hour", "listen_time").alias("bucket"))
+    t = F.unix_micros("listen_time")
+    plays = clean.select("user_id", "track_id", "listen_time", t.alias("t"),
+                         F.floor(t / F.lit(bucket_seconds * 1_000_000)).alias("bucket"))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
     starts = F.when(F.col("t") - F.lag("t").over(in_bucket) <= gap_us, 0).otherwise(1)
     pieces_of_plays = plays.withColumn("piece", F.sum(starts).over(
