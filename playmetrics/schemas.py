@@ -60,6 +60,29 @@ JOINED_COLUMNS = ["track_id", "user_id", "listen_time"] + LISTENER_ATTRIBUTES +
 ENRICHED_COLUMNS = JOINED_COLUMNS + ["processing_date", "listen_date", "duration_seconds",
                                      "source_file"]
 
+# Listing of the landing folders.
+LANDING_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("header_line", T.StringType()),
+])
+
+# Files the job expects.
+FILE_MANIFEST = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("batch_no", T.IntegerType()),
+    T.StructField("required_columns", T.ArrayType(T.StringType())),
+])
+
+# Consumed-files log written by incremental runs.
+INGEST_LOG = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 # The serving store: one row per (table_name, item_key); unused columns are NULL.
 SERVED_ITEMS = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -82,3 +105,14 @@ SERVED_ITEMS = T.StructType([
 # The six KPI tables and the key each is served under.
 KPI_TABLES = ("genre_listen_count", "unique_listeners", "total_listening_time",
               "avg_listening_time", "top_songs", "top_genres")
+
+# Declared schema of each input table, by table name.
+INPUT_TABLES = {
+    "listeners": LISTENERS,
+    "tracks": TRACKS,
+    "plays": PLAYS,
+    "landing_files": LANDING_FILES,
+    "file_manifest": FILE_MANIFEST,
+    "ingest_log": INGEST_LOG,
+    "served_items": SERVED_ITEMS,
+}

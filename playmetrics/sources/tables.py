@@ -17,8 +17,15 @@ from playmetrics import schemas
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` under ``root``.
+
+    Input tables are read with their declared schema, which fixes their
+    column types and spares a footer-reading job per read.
+    """
+    reader = spark.read
+    if name in schemas.INPUT_TABLES:
+        reader = reader.schema(schemas.INPUT_TABLES[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def with_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -30,6 +37,19 @@ def with_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer partitions.
+
+    A large input already splits into many more partitions than there are
+    cores and is returned as is; a table stored as a few large row groups
+    would otherwise parse, join and pre-aggregate in a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TableSet:
     """The tables of one input folder: dimensions, plays, file listings and the store."""
 
@@ -53,7 +73,7 @@ class TableSet:
     @cached_property
     def plays(self) -> DataFrame:
         """Play rows as text, each with the path of the file that delivered it."""
-        return with_declared_types(self.table("plays"), schemas.PLAYS)
+        return spread(with_declared_types(self.table("plays"), schemas.PLAYS))
 
     @cached_property
     def landing_files(self) -> DataFrame:

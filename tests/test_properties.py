@@ -124,17 +124,35 @@ def test_quantiles_within_rank_error(spark, root):
             assert gap <= max(1, 0.01 * n)
 
 
+def _binomial_pmf(x: int, n: int, p: float) -> float:
+    return math.exp(math.lgamma(n + 1) - math.lgamma(x + 1) - math.lgamma(n - x + 1)
+                    + x * math.log(p) + (n - x) * math.log(1 - p))
+
+
 def test_sampled_estimates(spark, root):
     exact = _keyed(kpi_reports.genre_listen_count(spark, root).collect(), "date", "track_genre")
     est = analytics_reports.sampled_genre_estimates(spark, root, seed=11).collect()
     again = analytics_reports.sampled_genre_estimates(spark, root, seed=11).collect()
     assert sorted(map(tuple, est), key=str) == sorted(map(tuple, again), key=str)
-    # Groups with no sampled row may be missing; the bound holds over all groups.
-    outside = 0
+    # The sample keeps about 1% of all enriched rows (five binomial deviations).
+    total = sum(r.listen_count for r in exact.values())
+    kept = sum(r.sampled_rows for r in est)
+    assert abs(kept - 0.01 * total) <= 5 * math.sqrt(0.0099 * total)
     for r in est:
-        n = exact[(r.date, r.track_genre)].listen_count
-        outside += abs(r.est_listen_count - n) > 4 * math.sqrt(99 * n)
-    assert outside <= 0.01 * len(exact)
+        assert r.est_listen_count == 100 * r.sampled_rows
+    # Groups outside 4*sqrt(99n): no more than a true 1% Bernoulli sample gives.
+    # Small groups miss that bound with any sampled row, so the expected count
+    # is computed from the binomial law rather than fixed at 1% of groups.
+    expected = 0.0
+    for r in exact.values():
+        n = r.listen_count
+        bound = 4 * math.sqrt(99 * n)
+        expected += sum(_binomial_pmf(x, n, 0.01) for x in range(1, min(n, 500) + 1)
+                        if abs(100 * x - n) > bound)
+    outside = sum(1 for r in est
+                  if abs(r.est_listen_count - exact[(r.date, r.track_genre)].listen_count)
+                  > 4 * math.sqrt(99 * exact[(r.date, r.track_genre)].listen_count))
+    assert outside <= expected + 5 * math.sqrt(expected) + 1
 
 
 def test_genre_classifier_beats_majority_threefold(spark, root):
