@@ -1,7 +1,9 @@
 """Listening analytics beyond the six KPIs.
 
-Inputs are enriched plays (one row per play and matching dimension rows) or
-clean plays (one row per play). Aggregations pre-aggregate before joining or
+Inputs are enriched plays (one row per play and matching dimension rows),
+clean plays (one row per play), or the narrow weighted KPI rows of
+``operators.kpis`` where only genre, listener, day and length are read, which
+spares the join to the full listener table. Aggregations pre-aggregate before joining or
 ranking wherever the result allows, so a track or account holding a large
 share of all plays is combined on the map side. Windows only run over
 already-aggregated rows whose partitions are small (a day's genres, a
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.functions.parsing import decimal_value, duration_ms_value, integer_value
+from playmetrics.functions.parsing import decimal_value, integer_value
 from playmetrics.operators.joins import join_dimension
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -118,36 +120,36 @@ def genre_day_over_day(genre_counts: DataFrame) -> DataFrame:
                          (F.col("listen_count") - prev).alias("change"))
 
 
-def genre_rolling_7day(enriched: DataFrame, days: int = 7) -> DataFrame:
+def genre_rolling_7day(rows: DataFrame, days: int = 7) -> DataFrame:
     """Plays and distinct listeners of each genre over the ``days`` days ending on each day.
 
-    Each (genre, listener, day) contributes to the ``days`` end dates whose
-    window covers it, so distinct listeners over a window come from one
-    grouped count on a set at most ``days`` times the per-day distinct set.
-    Only (date, genre) pairs with plays on the end date are reported.
+    ``rows`` are KPI rows (date, track_genre, user_id, weight). Each (genre,
+    listener, day) contributes to the ``days`` end dates whose window covers
+    it, so distinct listeners over a window come from one grouped count on a
+    set at most ``days`` times the per-day distinct set. Only (date, genre)
+    pairs with plays on the end date are reported.
     """
-    per_user_day = (enriched.groupBy("track_genre", "user_id", "listen_date")
-                    .agg(F.count(F.lit(1)).alias("n")))
+    per_user_day = (rows.groupBy("track_genre", "user_id", F.col("date").alias("day"))
+                    .agg(F.sum("weight").alias("n")))
     spread = per_user_day.select(
         "track_genre", "user_id", "n",
-        F.explode(F.sequence(F.col("listen_date"),
-                             F.date_add("listen_date", days - 1))).alias("date"))
+        F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("date"))
     rolled = (spread.groupBy("date", "track_genre")
               .agg(F.sum("n").alias("plays_7d"),
                    F.count_distinct("user_id").alias("listeners_7d")))
-    present = per_user_day.select(F.col("listen_date").alias("date"), "track_genre").distinct()
+    present = per_user_day.select(F.col("day").alias("date"), "track_genre").distinct()
     cond = (rolled["date"] == present["date"]) & rolled["track_genre"].eqNullSafe(
         present["track_genre"])
     return rolled.join(present, cond, "left_semi").select(
         "date", "track_genre", F.col("plays_7d").cast("bigint").alias("plays_7d"), "listeners_7d")
 
 
-def genre_weekly_kpis(enriched: DataFrame) -> DataFrame:
-    """Genre plays, distinct listeners and listening seconds per ISO week."""
-    return (enriched.groupBy(_week_start("listen_date").alias("week_start"), "track_genre")
-            .agg(F.count(F.lit(1)).alias("listen_count"),
+def genre_weekly_kpis(rows: DataFrame) -> DataFrame:
+    """Genre plays, distinct listeners and listening seconds per ISO week, from KPI rows."""
+    return (rows.groupBy(_week_start("date").alias("week_start"), "track_genre")
+            .agg(F.sum("weight").cast("bigint").alias("listen_count"),
                  F.count_distinct("user_id").alias("unique_listeners"),
-                 (F.sum(duration_ms_value("duration_ms")) / 1000.0)
+                 (F.sum(F.col("ms") * F.col("weight")) / 1000.0)
                  .alias("total_listening_seconds")))
 
 
@@ -183,10 +185,11 @@ def track_popularity_vs_plays(clean: DataFrame, tracks: DataFrame) -> DataFrame:
                     F.coalesce("listeners", F.lit(0)).cast("bigint").alias("listeners")))
 
 
-def listener_genre_affinity(enriched: DataFrame) -> DataFrame:
-    """Each listener's plays, share and rank per genre (rows with a genre only)."""
-    counts = (enriched.where(F.col("track_genre").isNotNull())
-              .groupBy("user_id", "track_genre").agg(F.count(F.lit(1)).alias("plays")))
+def listener_genre_affinity(rows: DataFrame) -> DataFrame:
+    """Each listener's plays, share and rank per genre (KPI rows with a genre only)."""
+    counts = (rows.where(F.col("track_genre").isNotNull())
+              .groupBy("user_id", "track_genre")
+              .agg(F.sum("weight").cast("bigint").alias("plays")))
     user = Window.partitionBy("user_id")
     ranked = Window.partitionBy("user_id").orderBy(F.desc("plays"), F.asc("track_genre"))
     return counts.select("user_id", "track_genre", "plays",

@@ -141,7 +141,7 @@ FROM genre_kpis g LEFT JOIN genre_kpis p
 
 def genre_rolling_7day(spark: SparkSession, root: str) -> DataFrame:
     """Plays and distinct listeners of each genre over the seven days ending on each day."""
-    return analytics.genre_rolling_7day(enriched(inputs(spark, root)))
+    return analytics.genre_rolling_7day(kpi_rows(inputs(spark, root)))
 
 
 GENRE_ROLLING_7DAY_SQL = with_ctes(GENRE_KPIS_CTES, """
@@ -154,7 +154,7 @@ GROUP BY g.date, g.track_genre""")
 
 def genre_weekly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Genre plays, distinct listeners and listening seconds per ISO week."""
-    return analytics.genre_weekly_kpis(enriched(inputs(spark, root)))
+    return analytics.genre_weekly_kpis(kpi_rows(inputs(spark, root)))
 
 
 GENRE_WEEKLY_KPIS_SQL = with_ctes(ENRICHED_PLAYS_CTES, """
@@ -248,7 +248,7 @@ FROM sessions GROUP BY ALL""")
 
 def listener_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Each listener's share of plays per genre and that genre's place in their taste."""
-    return analytics.listener_genre_affinity(enriched(inputs(spark, root)))
+    return analytics.listener_genre_affinity(kpi_rows(inputs(spark, root)))
 
 
 LISTENER_GENRE_AFFINITY_SQL = with_ctes(ENRICHED_PLAYS_CTES, """
@@ -359,7 +359,7 @@ def genre_from_audio_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Active listeners in eight taste clusters by how their plays spread over genres."""
-    return taste_clusters.taste_clusters(enriched(inputs(spark, root)), k=8)
+    return taste_clusters.taste_clusters(kpi_rows(inputs(spark, root)), k=8)
 
 
 def daily_plays_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:

@@ -168,10 +168,9 @@ def test_taste_clusters_are_a_kmeans_fixed_point(spark, root):
     import numpy as np
 
     from playmetrics.operators.taste_clusters import taste_vectors
-    from playmetrics.plans.common import enriched
 
     got = analytics_reports.listener_taste_clusters(spark, root).toPandas()
-    vectors, columns = taste_vectors(enriched(inputs(spark, root)))
+    vectors, columns = taste_vectors(kpi_rows(inputs(spark, root)))
     joined = vectors.toPandas().merge(got, on="user_id")
     assert len(joined) == len(got) == vectors.count()
     x, label = joined[columns].to_numpy(), joined["cluster"].to_numpy()
