@@ -48,10 +48,10 @@ def age_band_genre_daily(enriched: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("listeners")))
 
 
-def hourly_genre_profile(enriched: DataFrame) -> DataFrame:
-    """How each genre's plays spread over the 24 UTC hours of the day."""
-    counts = (enriched.groupBy("track_genre", F.hour("listen_time").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("plays")))
+def hourly_genre_profile(rows: DataFrame) -> DataFrame:
+    """How each genre's plays spread over the 24 UTC hours of the day, from KPI rows."""
+    counts = (rows.groupBy("track_genre", "hour")
+              .agg(F.sum("weight").cast("bigint").alias("plays")))
     genre = Window.partitionBy("track_genre")
     return counts.withColumn("share", F.col("plays") / F.sum("plays").over(genre))
 
@@ -153,11 +153,12 @@ def genre_weekly_kpis(rows: DataFrame) -> DataFrame:
                  .alias("total_listening_seconds")))
 
 
-def explicit_share_daily(enriched: DataFrame) -> DataFrame:
-    """Share of each genre's daily plays that are of tracks marked explicit."""
-    return (enriched.groupBy(F.col("listen_date").alias("date"), "track_genre")
-            .agg(F.count(F.lit(1)).alias("plays"),
-                 F.count(F.when(F.col("explicit") == "True", 1)).alias("explicit_plays"))
+def explicit_share_daily(rows: DataFrame) -> DataFrame:
+    """Share of each genre's daily plays that are of tracks marked explicit, from KPI rows."""
+    explicit = F.when(F.col("explicit") == "True", F.col("weight")).otherwise(F.lit(0))
+    return (rows.groupBy("date", "track_genre")
+            .agg(F.sum("weight").cast("bigint").alias("plays"),
+                 F.sum(explicit).cast("bigint").alias("explicit_plays"))
             .withColumn("explicit_share", F.col("explicit_plays") / F.col("plays")))
 
 

@@ -1,8 +1,8 @@
 """The six per-day genre KPIs.
 
 Everything is computed from a narrow "KPI rows" frame with one row per
-enriched play: ``date, track_genre, user_id, track_id, track_name, ms`` and a
-``weight``. The weight is how many enriched rows the play stands for (how
+play: ``date, track_genre, user_id, track_id, track_name, ms`` (plus ``hour``
+and ``explicit``, pruned wherever unused) and a ``weight``. The weight is how many enriched rows the play stands for (how
 many listener rows share its user id), which lets the KPIs skip the wide join
 to listener attributes they never read while counting exactly what the
 enriched table would hold.
@@ -51,13 +51,15 @@ def kpi_rows_from_clean(clean: DataFrame, listeners: DataFrame, tracks: DataFram
     columns the KPIs read, instead of the full enriched width.
     """
     weights = sized_broadcast(listener_weights(listeners))
-    songs = sized_broadcast(tracks.select("track_id", "track_genre", "track_name", "duration_ms")
+    songs = sized_broadcast(tracks.select("track_id", "track_genre", "track_name", "duration_ms",
+                                          "explicit")
                             .where(F.col("track_id").isNotNull()))
     rows = clean.join(weights, "user_id", "left").join(songs, "track_id", "left")
     return rows.select(*by, F.to_date("listen_time").alias("date"), "track_genre", "user_id",
                        "track_id", "track_name",
                        duration_ms_value("duration_ms").alias("ms"),
-                       F.coalesce(F.col("listener_rows"), F.lit(1)).alias("weight"))
+                       F.coalesce(F.col("listener_rows"), F.lit(1)).alias("weight"),
+                       F.hour("listen_time").alias("hour"), "explicit")
 
 
 def kpi_rows_from_enriched(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +67,8 @@ def kpi_rows_from_enriched(enriched: DataFrame, by: Sequence[str] = ()) -> DataF
     return enriched.select(*by, F.col("listen_date").alias("date"), "track_genre", "user_id",
                            "track_id", "track_name",
                            duration_ms_value("duration_ms").alias("ms"),
-                           F.lit(1).cast("bigint").alias("weight"))
+                           F.lit(1).cast("bigint").alias("weight"),
+                           F.hour("listen_time").alias("hour"), "explicit")
 
 
 def user_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -56,7 +56,7 @@ FROM enriched GROUP BY ALL""")
 
 def hourly_genre_profile(spark: SparkSession, root: str) -> DataFrame:
     """How each genre's plays spread over the 24 hours of the day."""
-    return analytics.hourly_genre_profile(enriched(inputs(spark, root)))
+    return analytics.hourly_genre_profile(kpi_rows(inputs(spark, root)))
 
 
 HOURLY_GENRE_PROFILE_SQL = with_ctes(ENRICHED_PLAYS_CTES, """
@@ -166,7 +166,7 @@ FROM enriched GROUP BY ALL""")
 
 def explicit_share_daily(spark: SparkSession, root: str) -> DataFrame:
     """Share of each genre's daily plays that are of tracks marked explicit."""
-    return analytics.explicit_share_daily(enriched(inputs(spark, root)))
+    return analytics.explicit_share_daily(kpi_rows(inputs(spark, root)))
 
 
 EXPLICIT_SHARE_DAILY_SQL = with_ctes(ENRICHED_PLAYS_CTES, """
