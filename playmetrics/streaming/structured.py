@@ -37,12 +37,20 @@ def play_file_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet"
     """Stream of play rows from files landing in ``landing_dir`` (oldest first).
 
     ``maxFileAge`` is lifted so a file that lands long after the first one
-    is still read; its age does not make it less of an input.
+    is still read; its age does not make it less of an input. Parquet files
+    carry ``source_file`` as a column; CSV files are read with the play
+    columns (their header must name them, in order) and ``source_file`` is
+    the file's path.
     """
-    return (spark.readStream.format(fmt).schema(PLAY_FILE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("maxFileAge", "36500d")
-            .load(landing_dir))
+    reader = (spark.readStream.format(fmt)
+              .option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxFileAge", "36500d"))
+    if fmt != "csv":
+        return reader.schema(PLAY_FILE_SCHEMA).load(landing_dir)
+    text_columns = T.StructType([T.StructField(c, T.StringType()) for c in schemas.PLAY_COLUMNS])
+    rows = (reader.schema(text_columns).option("header", True).option("enforceSchema", False)
+            .option("escape", '"').load(landing_dir))
+    return rows.select(*schemas.PLAY_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
 
 
 def clean_stream(stream: DataFrame, readable_files: DataFrame) -> DataFrame:
