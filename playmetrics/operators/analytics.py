@@ -257,35 +257,39 @@ def listening_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     A listener has at most one piece per bucket and session, so even an
     account holding a large share of all plays chains only a few thousand
     pieces a month, while its plays are sorted in many bucket-sized tasks.
+    The plays are read once: their per-(piece, track) summary is saved to the
+    checkpoint folder and feeds both the session bounds and distinct tracks.
     """
     gap_us = gap_seconds * 1_000_000
     t = F.unix_micros("listen_time")
-    plays = clean.select("user_id", "track_id", "listen_time", t.alias("t"),
+    plays = clean.select("user_id", "track_id", t.alias("t"),
                          F.floor(t / F.lit(bucket_seconds * 1_000_000)).alias("bucket"))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
     starts = F.when(F.col("t") - F.lag("t").over(in_bucket) <= gap_us, 0).otherwise(1)
-    pieces_of_plays = plays.withColumn("piece", F.sum(starts).over(
+    numbered = plays.withColumn("piece", F.sum(starts).over(
         in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = (pieces_of_plays.groupBy("user_id", "bucket", "piece")
-              .agg(F.min("t").alias("p_start"), F.max("t").alias("p_end"),
-                   F.count(F.lit(1)).alias("p_plays")))
+    # One pass over the plays: pieces per track, saved so that both the piece
+    # bounds and the distinct tracks of a session are read from it.
+    piece_tracks = (numbered.groupBy("user_id", "bucket", "piece", "track_id")
+                    .agg(F.min("t").alias("t0"), F.max("t").alias("t1"),
+                         F.count(F.lit(1)).alias("n"))
+                    .checkpoint())
+    pieces = (piece_tracks.groupBy("user_id", "bucket", "piece")
+              .agg(F.min("t0").alias("p_start"), F.max("t1").alias("p_end")))
     by_user = Window.partitionBy("user_id").orderBy("p_start")
     opens = F.when(F.col("p_start") - F.lag("p_end").over(by_user) <= gap_us, 0).otherwise(1)
     chained = pieces.withColumn("session", F.sum(opens).over(
-        by_user.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = (chained.groupBy("user_id", "session")
-                .agg(F.min("p_start").alias("s_us"), F.max("p_end").alias("e_us"),
-                     F.sum("p_plays").alias("plays")))
-    tracks = (pieces_of_plays.select("user_id", "bucket", "piece", "track_id").distinct()
-              .join(chained.select("user_id", "bucket", "piece", "session"),
-                    ["user_id", "bucket", "piece"])
-              .groupBy("user_id", "session")
-              .agg(F.count_distinct("track_id").alias("distinct_tracks")))
-    return (sessions.join(tracks, ["user_id", "session"])
-            .select("user_id", F.timestamp_micros("s_us").alias("session_start"),
-                    F.timestamp_micros("e_us").alias("session_end"),
-                    F.col("plays").cast("bigint").alias("plays"), "distinct_tracks",
-                    ((F.col("e_us") - F.col("s_us")) / 1e6).alias("session_seconds")))
+        by_user.rowsBetween(Window.unboundedPreceding, 0))).select(
+        "user_id", "bucket", "piece", "session")
+    sessions = (piece_tracks.join(chained, ["user_id", "bucket", "piece"])
+                .groupBy("user_id", "session")
+                .agg(F.min("t0").alias("s_us"), F.max("t1").alias("e_us"),
+                     F.sum("n").alias("plays"),
+                     F.count_distinct("track_id").alias("distinct_tracks")))
+    return sessions.select("user_id", F.timestamp_micros("s_us").alias("session_start"),
+                           F.timestamp_micros("e_us").alias("session_end"),
+                           F.col("plays").cast("bigint").alias("plays"), "distinct_tracks",
+                           ((F.col("e_us") - F.col("s_us")) / 1e6).alias("session_seconds"))
 
 
 def session_duration_daily(sessions: DataFrame) -> DataFrame:
