@@ -107,17 +107,18 @@ def genre_share_daily(genre_counts: DataFrame) -> DataFrame:
 
 
 def genre_day_over_day(genre_counts: DataFrame) -> DataFrame:
-    """Each genre's plays beside the same genre's plays on the previous calendar day."""
-    today = genre_counts.select("date", "track_genre", "listen_count")
-    before = genre_counts.select(F.date_add("date", 1).alias("p_date"),
-                                 F.col("track_genre").alias("p_genre"),
-                                 F.col("listen_count").alias("p_count"))
-    cond = (today["date"] == before["p_date"]) & today["track_genre"].eqNullSafe(
-        before["p_genre"])
-    joined = today.join(before, cond, "left")
-    prev = F.coalesce(F.col("p_count"), F.lit(0)).cast("bigint")
-    return joined.select("date", "track_genre", "listen_count", prev.alias("prev_listen_count"),
-                         (F.col("listen_count") - prev).alias("change"))
+    """Each genre's plays beside the same genre's plays on the previous calendar day.
+
+    A window over each genre's days (a few dozen rows) finds the previous row;
+    it counts only when it is the calendar day before, otherwise the genre had
+    no plays that day.
+    """
+    days = Window.partitionBy("track_genre").orderBy("date")
+    prev = F.when(F.lag("date").over(days) == F.date_sub("date", 1),
+                  F.lag("listen_count").over(days)).otherwise(F.lit(0)).cast("bigint")
+    return (genre_counts.select("date", "track_genre", "listen_count",
+                                prev.alias("prev_listen_count"))
+            .withColumn("change", F.col("listen_count") - F.col("prev_listen_count")))
 
 
 def genre_rolling_7day(rows: DataFrame, days: int = 7) -> DataFrame:
@@ -132,15 +133,13 @@ def genre_rolling_7day(rows: DataFrame, days: int = 7) -> DataFrame:
     per_user_day = (rows.groupBy("track_genre", "user_id", F.col("date").alias("day"))
                     .agg(F.sum("weight").alias("n")))
     spread = per_user_day.select(
-        "track_genre", "user_id", "n",
+        "track_genre", "user_id", "n", "day",
         F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("date"))
     rolled = (spread.groupBy("date", "track_genre")
               .agg(F.sum("n").alias("plays_7d"),
-                   F.count_distinct("user_id").alias("listeners_7d")))
-    present = per_user_day.select(F.col("day").alias("date"), "track_genre").distinct()
-    cond = (rolled["date"] == present["date"]) & rolled["track_genre"].eqNullSafe(
-        present["track_genre"])
-    return rolled.join(present, cond, "left_semi").select(
+                   F.count_distinct("user_id").alias("listeners_7d"),
+                   F.max((F.col("day") == F.col("date")).cast("int")).alias("played")))
+    return rolled.where(F.col("played") == 1).select(
         "date", "track_genre", F.col("plays_7d").cast("bigint").alias("plays_7d"), "listeners_7d")
 
 

@@ -9,7 +9,7 @@ bounded by its share of (day, track) groups and the result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the HyperLogLog++ sketches.
@@ -36,8 +36,8 @@ def heavy_hitter_tracks(clean: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Tracks holding at least ``min_share`` of their day's plays, with their plays."""
     per_track = (clean.groupBy(F.to_date("listen_time").alias("date"), "track_id")
                  .agg(F.count(F.lit(1)).alias("est_plays")))
-    per_day = per_track.groupBy("date").agg(F.sum("est_plays").alias("day_plays"))
-    return (per_track.join(per_day, "date")
+    day_plays = F.sum("est_plays").over(Window.partitionBy("date"))
+    return (per_track.withColumn("day_plays", day_plays)
             .where(F.col("est_plays") >= F.lit(min_share) * F.col("day_plays"))
             .select("date", "track_id", "est_plays"))
 
