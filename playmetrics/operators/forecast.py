@@ -40,8 +40,11 @@ def forecast_plays(genre_counts: DataFrame, horizon: int = HORIZON_DAYS) -> Data
     average 1); the trend is a least-squares line through the plays divided
     by their weekday factor; the forecast is trend times factor. A pure trend
     or a pure weekly pattern is continued exactly.
+
+    The per-(date, genre) counts (one row per day and genre) are saved to the
+    checkpoint folder first, since every step of the fit reads them.
     """
-    series = daily_series(genre_counts)
+    series = daily_series(genre_counts.checkpoint()).checkpoint()
     first_day = series.agg(F.min("date")).first()[0]
     if first_day is None:
         return series.select(F.col("date").alias("forecast_date"), "track_genre",
