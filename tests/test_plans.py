@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from playmetrics.plans import kpi_reports
+from playmetrics.plans import analytics_reports, kpi_reports
 from playmetrics.plans.common import inputs, kpi_rows
 from playmetrics.operators import kpis
 from playmetrics.sinks.parquet import read_day, write_enriched
@@ -45,3 +45,20 @@ def test_day_read_prunes_partitions(spark, root):
     write_enriched(kpi_reports.enriched(t), path)
     plan = _plan(read_day(spark, path, "2024-06-15"))
     assert "PartitionFilters: [isnotnull(listen_date" in plan
+
+
+def test_kpis_read_only_listener_ids(spark, root):
+    plan = _plan(kpis.genre_kpis(kpi_rows(inputs(spark, root))))
+    listener_scans = [line for line in plan.splitlines() if "listeners.parquet" in line]
+    assert listener_scans
+    assert all("user_name" not in line and "user_country" not in line for line in listener_scans)
+
+
+@pytest.mark.parametrize("name", ["listening_sessions", "genre_rolling_7day",
+                                  "genre_day_over_day", "approx_heavy_hitter_tracks",
+                                  "daily_plays_forecast", "top_songs"])
+def test_reports_read_the_plays_once(spark, root, name):
+    module = analytics_reports if hasattr(analytics_reports, name) else kpi_reports
+    df = getattr(module, name)(spark, root)
+    df.write.format("noop").mode("overwrite").save()
+    assert _plan(df).count("plays.parquet") <= 1
