@@ -110,14 +110,21 @@ def daily_genre_counts(stream: DataFrame, readable_files: DataFrame, listeners:
 
     Before a file is read, the watermark is the latest play time of all
     earlier files minus the allowed delay; a play whose day ends at or before
-    it is dropped. Spark's built-in late-row filter applies the watermark of
-    the micro-batch before the previous one, so this job keeps the running
-    maximum itself: a one-row state per micro-batch (``{table}/_max``),
+    it is dropped. Spark's built-in late-row filter applies the watermark in
+    force for the previous micro-batch, one file behind that rule, so this
+    job keeps the running maximum itself: a one-row state per micro-batch (``{table}/_max``),
     written next to that batch's counts, and a replayed batch rewrites both.
-    A day is final once its end is at or before the current watermark.
+    A day is final once its end is at or before the current watermark; its
+    counts are then emitted once, under ``{table}/closed/batch_id=N`` for the
+    file that closed it. The returned frame holds every day's counts so far.
     """
     spark = stream.sparkSession
     delay_us = int(allowed_delay_hours * 3600 * 1_000_000)
+    count_schema = T.StructType([T.StructField("date", T.DateType()),
+                                 T.StructField("track_genre", T.StringType()),
+                                 T.StructField("listen_count", T.LongType())])
+    count_schema_with_batch = T.StructType(count_schema.fields
+                                           + [T.StructField("batch_id", T.LongType())])
     clean = clean_stream(stream, readable_files)
     joined = enrich.enrich(clean, listeners, tracks)
     max_schema = T.StructType([T.StructField("max_us", T.LongType()),
@@ -126,26 +133,39 @@ def daily_genre_counts(stream: DataFrame, readable_files: DataFrame, listeners:
     def step(batch: DataFrame, batch_id: int) -> None:
         earlier = (spark.read.schema(max_schema).parquet(f"{table}/_max")
                    .where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0])
+        day_end_us = F.unix_micros(F.to_timestamp(F.date_add(F.to_date("listen_time"), 1)))
         rows = batch
         if earlier is not None:
-            day_end_us = F.unix_micros(F.to_timestamp(F.date_add(F.to_date("listen_time"), 1)))
             rows = batch.where(day_end_us > F.lit(earlier - delay_us))
         counts = (rows.groupBy(F.to_date("listen_time").alias("date"), "track_genre")
                   .agg(F.count(F.lit(1)).alias("listen_count")))
         counts.write.mode("overwrite").parquet(f"{table}/counts/batch_id={batch_id}")
         seen = batch.agg(F.max(F.unix_micros("listen_time")).alias("max_us"))
         seen.write.mode("overwrite").parquet(f"{table}/_max/batch_id={batch_id}")
+        latest = spark.read.parquet(f"{table}/_max/batch_id={batch_id}").first()[0]
+        if latest is None:
+            return
+        # Days whose end the watermark passes with this file are final: emit them once.
+        now = max(latest, earlier if earlier is not None else latest) - delay_us
+        before = (earlier - delay_us) if earlier is not None else None
+        day_end = F.unix_micros(F.to_timestamp(F.date_add("date", 1)))
+        closing = day_end <= F.lit(now)
+        if before is not None:
+            closing = closing & (day_end > F.lit(before))
+        totals = (spark.read.schema(count_schema_with_batch).parquet(f"{table}/counts")
+                  .where(F.col("batch_id") <= batch_id).where(closing)
+                  .groupBy("date", "track_genre")
+                  .agg(F.sum("listen_count").cast("bigint").alias("listen_count")))
+        totals.write.mode("overwrite").parquet(f"{table}/closed/batch_id={batch_id}")
 
     spark.createDataFrame([], T.StructType(max_schema.fields[:1])).write.mode(
         "overwrite").parquet(f"{table}/_max/batch_id=-1")
-    count_schema = T.StructType([T.StructField("date", T.DateType()),
-                                 T.StructField("track_genre", T.StringType()),
-                                 T.StructField("listen_count", T.LongType())])
     spark.createDataFrame([], count_schema).write.mode("overwrite").parquet(
         f"{table}/counts/batch_id=-1")
+    spark.createDataFrame([], count_schema).write.mode("overwrite").parquet(
+        f"{table}/closed/batch_id=-1")
     _run(joined.writeStream.foreachBatch(step), checkpoint)
-    counts = spark.read.schema(T.StructType(count_schema.fields + [max_schema.fields[1]])
-                               ).parquet(f"{table}/counts")
+    counts = spark.read.schema(count_schema_with_batch).parquet(f"{table}/counts")
     return (counts.groupBy("date", "track_genre")
             .agg(F.sum("listen_count").cast("bigint").alias("listen_count")))
 
@@ -225,3 +245,12 @@ def ingest_and_archive(spark: SparkSession, landing_dir: str, archive_dir: str,
          .partitionBy("date").parquet(f"{store_root}/kpis"))
 
     _run(enriched.writeStream.foreachBatch(step), checkpoint)
+
+
+def closed_days(spark: SparkSession, table: str) -> DataFrame:
+    """Counts of the days the watermark has closed, each emitted once (see daily_genre_counts)."""
+    schema = T.StructType([T.StructField("date", T.DateType()),
+                           T.StructField("track_genre", T.StringType()),
+                           T.StructField("listen_count", T.LongType()),
+                           T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{table}/closed")
