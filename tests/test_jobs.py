@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from playmetrics import schemas
-from playmetrics.operators import files
+from playmetrics.operators import enrich, files
 from playmetrics.plans import jobs, serving_reports
 from playmetrics.plans.common import inputs
 from playmetrics.session import run_folder
@@ -101,3 +102,29 @@ def test_all_files_kpis_do_not_depend_on_the_split(spark, root):
     other = jobs.read_kpis(spark, jobs.kpi_job(inputs(spark, folder),
                                                run_folder(spark, "job"), scope="all"))
     assert _rows(base) == _rows(other)
+
+
+def test_publish_refuses_to_overwrite_the_store_it_reads(spark, root):
+    t = inputs(spark, root)
+    store_path = run_folder(spark, "store")
+    t.served_items.write.parquet(store_path)
+    store = spark.read.schema(schemas.SERVED_ITEMS).parquet(store_path)
+    out = jobs.kpi_job(t, run_folder(spark, "job"), scope="all", loaded_at=LOAD_TIME)
+    with pytest.raises(ValueError, match="must not be written over"):
+        jobs.publish(spark, out, store, store_path, run_folder(spark, "rejects"))
+
+
+def test_runs_over_the_same_days_keep_each_others_plays(spark, root):
+    t = inputs(spark, root)
+    readable = incremental.readable_stream_files(t.landing_files)
+    last = readable.orderBy(F.desc("modified_at"), F.desc("path")).first().path
+    stamp = dt.datetime(2024, 7, 1)
+    store = run_folder(spark, "ingest")
+    # The first run leaves the last file out; the second run consumes only it.
+    first = incremental.ingest(t, spark.createDataFrame([(last, 0, stamp)], schemas.INGEST_LOG),
+                               store, committed_at="2024-07-01 00:00:00")
+    incremental.ingest(t, first.log.where(F.col("path") != last), store,
+                       committed_at="2024-07-02 00:00:00")
+    expected = enrich.enrich(enrich.clean_plays(t.plays, readable.select("path")),
+                             t.listeners, t.tracks).count()
+    assert spark.read.parquet(f"{store}/enriched").count() == expected
