@@ -6,7 +6,8 @@ Examples (``spark-submit`` accepts the same arguments after the module path)::
         --run-date 2024-07-01 --scope all
     python -m playmetrics publish --out /data/runs/2024-07-01 --scope all \\
         --store /data/store/v41 --new-store /data/store/v42 --rejects /data/rejects/2024-07-01
-    python -m playmetrics ingest --root /data/tables --store /data/incremental
+    python -m playmetrics ingest --root /data/tables --store /data/incremental \\
+        --landing-root /data --archive-root /data
     python -m playmetrics report top_genres --root /data/tables --to /data/reports/top_genres
 
 The session's checkpoint folder (``spark.checkpoint.dir``) must name shared
@@ -65,6 +66,10 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--root", required=True)
     ingest.add_argument("--store", required=True)
     ingest.add_argument("--run-date", default=None)
+    ingest.add_argument("--landing-root", default=None,
+                        help="folder the listed paths are relative to; with --archive-root, "
+                             "consumed files move there after the run commits")
+    ingest.add_argument("--archive-root", default=None)
 
     report = sub.add_parser("report", help="run one report and write it as Parquet")
     report.add_argument("name")
@@ -90,7 +95,12 @@ def main(argv: list[str] | None = None) -> int:
                      args.rejects, args.loaded_at)
     elif args.command == "ingest":
         t = inputs(spark, args.root)
+        plan = incremental.archive_plan(t.landing_files, t.ingest_log).checkpoint()
         incremental.ingest(t, t.ingest_log, args.store, run_date=args.run_date)
+        if args.landing_root and args.archive_root:
+            moved = incremental.move_to_archive(spark, plan, args.landing_root,
+                                                args.archive_root)
+            logging.getLogger("playmetrics").info("archived %d files", moved)
     else:
         _report(args.name)(spark, args.root).write.mode("overwrite").parquet(args.to)
     return 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from playmetrics.__main__ import main
+from playmetrics.plans.common import inputs
+from playmetrics.streaming import incremental
 
 
 def test_report_and_daily_job(spark, data_dir, tmp_path):
@@ -15,3 +17,22 @@ def test_report_and_daily_job(spark, data_dir, tmp_path):
                  "--run-date", "2024-07-01"]) == 0
     kpi = spark.read.parquet(str(tmp_path / "run" / "kpi" / "top_genres"))
     assert kpi.count() == spark.read.parquet(str(tmp_path / "top")).count()
+
+
+def test_ingest_moves_only_consumed_files(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    t = inputs(spark, root)
+    plan = incremental.archive_plan(t.landing_files, t.ingest_log).collect()
+    landing = tmp_path / "land"
+    # Empty stand-in files at every landed path; only the planned ones may move.
+    for row in t.landing_files.select("path").collect():
+        f = landing / row.path
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_text("")
+    assert main(["ingest", "--root", root, "--store", str(tmp_path / "store"),
+                 "--landing-root", str(landing), "--archive-root", str(tmp_path)]) == 0
+    for row in plan:
+        assert not (landing / row.path).exists()
+        assert (tmp_path / row.archived_path).exists()
+    kept = {r.path for r in t.landing_files.collect()} - {r.path for r in plan}
+    assert kept and all((landing / p).exists() for p in kept)
