@@ -53,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--scope", choices=jobs.SCOPES, default="all")
     daily.add_argument("--gate", action="store_true",
                        help="fail unless every expected file landed with its columns")
+    daily.add_argument("--landing-root", default=None,
+                       help="with --gate and --archive-root: move processed stream files")
+    daily.add_argument("--archive-root", default=None)
 
     publish = sub.add_parser("publish", help="load a run's staged items into a new store")
     publish.add_argument("--out", required=True)
@@ -86,7 +89,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "daily-job":
         t = inputs(spark, args.root)
         if args.gate:
-            jobs.scheduled_run(t, args.out, args.run_date)
+            archive = None
+            if args.landing_root and args.archive_root:
+                def archive(processed):
+                    incremental.move_to_archive(spark, incremental.archive_targets(processed),
+                                                args.landing_root, args.archive_root)
+            jobs.scheduled_run(t, args.out, args.run_date, archive=archive)
         else:
             jobs.kpi_job(t, args.out, args.run_date, args.scope)
     elif args.command == "publish":

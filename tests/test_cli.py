@@ -7,6 +7,7 @@ import os
 from playmetrics.__main__ import main
 from playmetrics.plans.common import inputs
 from playmetrics.streaming import incremental
+from tests.test_golden import FILES, write_golden
 
 
 def test_report_and_daily_job(spark, data_dir, tmp_path):
@@ -36,3 +37,16 @@ def test_ingest_moves_only_consumed_files(spark, data_dir, tmp_path):
         assert (tmp_path / row.archived_path).exists()
     kept = {r.path for r in t.landing_files.collect()} - {r.path for r in plan}
     assert kept and all((landing / p).exists() for p in kept)
+
+
+def test_gated_run_archives_processed_files(spark, tmp_path):
+    root = write_golden(spark, str(tmp_path / "tables"))
+    landing = tmp_path / "land"
+    for path in FILES:  # empty stand-ins for the landed stream files
+        (landing / path).parent.mkdir(parents=True, exist_ok=True)
+        (landing / path).write_text("")
+    assert main(["daily-job", "--gate", "--root", root, "--out", str(tmp_path / "run"),
+                 "--landing-root", str(landing), "--archive-root", str(tmp_path / "arch")]) == 0
+    for path in FILES:
+        assert not (landing / path).exists()
+        assert (tmp_path / "arch" / path.replace("landing/", "archived_data/", 1)).exists()

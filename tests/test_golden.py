@@ -41,9 +41,8 @@ PLAYS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def root(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("golden"))
+def write_golden(spark, folder: str) -> str:
+    """Write the golden case's input tables below ``folder``; return it."""
     track_rows = []
     for i, (tid, name, ms, genre) in enumerate(SONGS, start=1):
         row = {f.name: None for f in schemas.TRACKS.fields}
@@ -70,6 +69,11 @@ def root(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    return write_golden(spark, str(tmp_path_factory.mktemp("golden")))
+
+
 def _by_genre(rows):
     return {r.track_genre: r for r in rows}
 
