@@ -25,11 +25,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from playmetrics.llm.ragged import Ragged, WordStore
 from playmetrics.llm.words import row_chunks, utf8
 
 LONGEST_ROW = 128
-# Words whose tokens a worker remembers.
-REMEMBERED = 600_000
 # Pieces: contractions, letters, digits, other marks (each with one space before), white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
                  r"""\s+(?!\S)|\s+""")
@@ -86,31 +85,6 @@ class PairTable:
         return out.reshape(left.shape)
 
 
-class Ragged:
-    """Rows of different length in one flat array: row ``i`` starts at ``starts[i]``."""
-
-    def __init__(self, flat: np.ndarray, lengths: np.ndarray, starts: np.ndarray | None = None):
-        self.flat, self.lengths = flat, lengths
-        self.starts = np.cumsum(lengths) - lengths if starts is None else starts
-
-    def take(self, rows: np.ndarray) -> Ragged:
-        """The given rows, one behind the other."""
-        lengths = self.lengths[rows]
-        ends = np.cumsum(lengths)
-        shift = np.repeat(self.starts[rows] - ends + lengths, lengths)
-        return Ragged(self.flat[shift + np.arange(len(shift))], lengths)
-
-    def merged(self, counts: np.ndarray) -> Ragged:
-        """``counts`` consecutive rows at a time as one row."""
-        ends = np.concatenate([[0], np.cumsum(self.lengths)])
-        return Ragged(self.flat, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])]))
-
-    def with_rows(self, more: Ragged) -> Ragged:
-        return Ragged(np.concatenate([self.flat, more.flat]),
-                      np.concatenate([self.lengths, more.lengths]),
-                      np.concatenate([self.starts, more.starts + len(self.flat)]))
-
-
 class ByteBpe:
     """Encoder and decoder for one rank table (``tokens`` by id)."""
 
@@ -122,11 +96,7 @@ class ByteBpe:
         self.single = np.array([single[b] for b in range(256)], dtype=np.int32)
         self.bytes = Ragged(np.frombuffer(b"".join(tokens), dtype=np.uint8),
                             np.array([len(t) for t in tokens], dtype=np.int64))
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.words = Ragged(np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64))
+        self.words = WordStore(self._encode_words)
 
     def encode(self, texts: list[str]) -> Ragged:
         """Token ids of each text.
@@ -138,17 +108,10 @@ class ByteBpe:
         rows = [[text] if _LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
         cut = [self.split.findall(row[0]) for row in rows]
         heads = self._encode_cut(list(chain.from_iterable(cut)), np.array(list(map(len, cut))))
-        behind = [row[1:] for row in rows]
-        if len(self.places) > REMEMBERED:
-            self._forget()
-        new = list(set(chain.from_iterable(behind)).difference(self.places))
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.words = self.words.with_rows(self._encode_words(new))
-        counts = np.array([len(words) for words in behind], dtype=np.int64)
-        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(behind)),
-                         dtype=np.int64, count=counts.sum())
-        at = np.insert(at, np.cumsum(counts) - counts, len(self.places) + np.arange(len(texts)))
-        return self.words.with_rows(heads).take(at).merged(counts + 1)
+        at, counts = self.words.places([row[1:] for row in rows])
+        at = np.insert(at, np.cumsum(counts) - counts, len(self.words.rows.lengths)
+                       + np.arange(len(texts)))
+        return self.words.rows.with_rows(heads).take(at).merged(counts + 1)
 
     def _encode_words(self, words: list[str]) -> Ragged:
         """Token ids of each word with the space before it; one call cuts all of them."""

@@ -16,9 +16,13 @@ from playmetrics.llm import (
     byte_bpe,
     language,
     mixing,
+    neighbours,
     ngram_join,
+    quality,
     secrets,
+    token_store,
 )
+from playmetrics.session import run_folder
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -84,3 +88,24 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by links of 90 % Jaccard similarity between their 3-word shingles."""
     return ngram_join.near_copies(read(spark, root, "documents"), words=3, percent=90)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether the line rules keep it."""
+    judged = quality.judge(read(spark, root, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "clean_words")
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids as addressable codes, read them back and sum them up."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    path = run_folder(spark, "tokens")
+    token_store.write_tokens(read(spark, root, "documents"), path, vocabulary, end_id=2)
+    return token_store.checksums(token_store.read_documents(spark, path))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest vectors of every fiftieth vector, by cosine."""
+    return neighbours.nearest(read(spark, root, "embeddings"), F.col("id") % 50 == 0, k=5)
