@@ -21,9 +21,20 @@ from playmetrics.llm import (
     quality,
     secrets,
     token_store,
+    trie_lm,
+    urls,
 )
 from playmetrics.session import run_folder
 
+# Host and path rules of the URL filter; the longest that fits decides.
+URL_RULES = {
+    "com/": urls.ALLOW,
+    "example.com/en/": urls.BLOCK,
+    "www.example.com/en/": urls.ALLOW,
+    "net/es/": urls.BLOCK,
+    "net/fr/": urls.BLOCK,
+}
+
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
@@ -109,3 +120,16 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest vectors of every fiftieth vector, by cosine."""
     return neighbours.nearest(read(spark, root, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the classifier learned from them."""
+    return urls.judge(read(spark, root, "pages"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document; a tenth of them is held out from learning."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    scored = trie_lm.score(docs, train=fold(F.col("doc_id"), 10) != 0)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens",
+                         "n_known", "train_tokens", "base_score", "score")
