@@ -29,7 +29,9 @@ class EliasFano:
         values = np.asarray(values, dtype=np.uint64)
         size, top = len(values), int(values[-1]) + 1 if len(values) else 1
         low_bits = max(0, (top // max(size, 1)).bit_length() - 1)
-        bits = (values[:, None] >> np.arange(low_bits, dtype=np.uint64) & _ONE).astype(np.uint8)
+        bits = np.empty((size, low_bits), dtype=np.uint8)
+        for bit in range(low_bits):  # one plane at a time keeps the temporary arrays small
+            bits[:, bit] = values >> np.uint64(bit) & _ONE
         low = np.packbits(bits.reshape(-1), bitorder="little")
         high = np.zeros(size + (top >> low_bits) + 2, dtype=np.uint8)
         high[(values >> np.uint64(low_bits)).astype(np.int64) + np.arange(size)] = 1

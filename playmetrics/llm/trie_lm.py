@@ -36,7 +36,7 @@ from playmetrics.llm.succinct import EliasFano, map_arrays, write_arrays
 from playmetrics.llm.words import hash_words, mix, row_chunks, utf8
 
 ORDER = 3
-MOST_ENTRIES = 1 << 22
+MOST_ENTRIES = 1 << 21
 SMOOTHING = 0.1
 DISCOUNT = 0.75
 # Log probabilities are stored in steps of 1/_STEPS.
