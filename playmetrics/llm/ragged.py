@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 # Words whose tokens a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 class Ragged:
