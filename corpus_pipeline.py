@@ -20,9 +20,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Only missing language labels are filled in; given ones stay.
     """
-    found = language.predict(docs, language.fit(docs))
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.predict(docs, language.fit(docs), lang_to="_found", score_to="_score")
+    return found.filter(F.col("_found") != language.UNDETERMINED).withColumn(
+        "lang", F.coalesce("lang", "_found")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,10 +44,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target words."""
     copies = stored(mixing.mixed_copies(docs).filter("copies <> 1").select(
-        F.col("doc_id").alias("of"), "copies"), "copies").dropDuplicates(["of"])
-    return (docs.join(broadcast_if_small(copies, 32), F.col("doc_id") == F.col("of"), "left")
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(
-                F.col("copies"), F.lit(1)).cast("int"))))
+        F.col("doc_id").alias("_of"), F.col("copies").alias("_copies")), "copies").dropDuplicates(
+            ["_of"])
+    return (docs.join(broadcast_if_small(copies, 32), F.col("doc_id") == F.col("_of"), "left")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce(
+                F.col("_copies"), F.lit(1)).cast("int"))))
             .select(docs.columns))
 
 

@@ -116,15 +116,16 @@ def fit(docs: DataFrame, train: Column | None = None, id_col: str = "doc_id",
                          np.zeros(len(languages)))
 
 
-def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (posterior probability, 0 to 1) to ``docs``.
+def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+            lang_to: str = "lang_pred", score_to: str = "score") -> DataFrame:
+    """Add the predicted language and its posterior probability (0 to 1) to ``docs``.
 
-    Columns of those names in ``docs`` are replaced.
+    Columns that have the names of the two new ones are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(lang_to, score_to)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(lang_to, T.StringType()),
+                           T.StructField(score_to, T.DoubleType())])
     at_text = docs.columns.index(text_col)
 
     def run(batches):
