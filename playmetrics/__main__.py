@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--landing-root", default=None,
                        help="with --gate and --archive-root: move processed stream files")
     daily.add_argument("--archive-root", default=None)
+    daily.add_argument("--retries", type=int, default=0, help="with --gate: further attempts")
+    daily.add_argument("--retry-delay", type=float, default=300.0, help="seconds between attempts")
 
     publish = sub.add_parser("publish", help="load a run's staged items into a new store")
     publish.add_argument("--out", required=True)
@@ -94,7 +96,9 @@ def main(argv: list[str] | None = None) -> int:
                 def archive(processed):
                     incremental.move_to_archive(spark, incremental.archive_targets(processed),
                                                 args.landing_root, args.archive_root)
-            jobs.scheduled_run(t, args.out, args.run_date, archive=archive)
+            jobs.with_retries(
+                lambda: jobs.scheduled_run(t, args.out, args.run_date, archive=archive),
+                attempts=args.retries, delay_seconds=args.retry_delay)
         else:
             jobs.kpi_job(t, args.out, args.run_date, args.scope)
     elif args.command == "publish":
@@ -103,7 +107,8 @@ def main(argv: list[str] | None = None) -> int:
                      args.rejects, args.loaded_at)
     elif args.command == "ingest":
         t = inputs(spark, args.root)
-        plan = incremental.archive_plan(t.landing_files, t.ingest_log).checkpoint()
+        log = incremental.known_log(t.ingest_log, args.store)
+        plan = incremental.archive_plan(t.landing_files, log).checkpoint()
         incremental.ingest(t, t.ingest_log, args.store, run_date=args.run_date)
         if args.landing_root and args.archive_root:
             moved = incremental.move_to_archive(spark, plan, args.landing_root,

@@ -21,7 +21,7 @@ from playmetrics.functions.parsing import (
     parse_listen_time,
     parse_user_id,
 )
-from playmetrics.operators.joins import join_dimension
+from playmetrics.operators.joins import join_dimension, sized_broadcast
 
 
 def parse_plays(plays: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def parse_plays(plays: DataFrame) -> DataFrame:
 
 def plays_of_files(plays: DataFrame, files: DataFrame) -> DataFrame:
     """The play rows delivered by the files listed in ``files.path``."""
-    return plays.join(files.select(F.col("path").alias("source_file")), "source_file",
-                      "left_semi")
+    listed = sized_broadcast(files.select(F.col("path").alias("source_file")))
+    return plays.join(listed, "source_file", "left_semi")
 
 
 def drop_incomplete(parsed: DataFrame) -> DataFrame:

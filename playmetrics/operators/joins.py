@@ -22,17 +22,29 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_LIMIT
 
 
-# Measured sizes by (plan, input files), so repeated reports over an unchanged
-# dimension do not measure it again.
+# Measured sizes by (plan, state of the input files), so repeated reports over
+# an unchanged dimension do not measure it again and a replaced file is measured anew.
 _MEASURED: dict[tuple, int] = {}
 
 
+def _file_states(df: DataFrame) -> tuple[tuple[str, int, int], ...]:
+    """Path, length and modification time of every file ``df`` reads."""
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    states = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        states.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(states)
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Bytes of the rows' JSON text: a size measure of a dimension, one small job.
 
-    The result is remembered for the same plan over the same input files.
+    The result is remembered for the same plan over unchanged input files.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    key = (df.semanticHash(), _file_states(df))
     if key not in _MEASURED:
         total = df.select(F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("n")).first()
         _MEASURED[key] = int(total["n"] or 0)

@@ -19,6 +19,7 @@ from playmetrics.operators import (
     recommend,
     taste_clusters,
 )
+from playmetrics.operators.joins import sized_broadcast
 from playmetrics.plans.common import (
     CLEAN_PLAYS_CTES,
     ENRICHED_PLAYS_CTES,
@@ -371,4 +372,8 @@ def daily_plays_forecast(spark: SparkSession, root: str, horizon: int = 7) -> Da
 
 def recommend_tracks_implicit(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Ten tracks per listener they never played, from latent factors of their plays."""
-    return recommend.recommend_unplayed(clean(inputs(spark, root)), k=k)
+    t = inputs(spark, root)
+    # Ids the catalog lacks, such as misspelt ones, can neither be learned from nor recommended.
+    known = clean(t).join(sized_broadcast(t.tracks.select("track_id").distinct()), "track_id",
+                          "left_semi")
+    return recommend.recommend_unplayed(known, k=k)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmetrics import schemas
 from playmetrics.functions import parsing
 from playmetrics.operators import enrich, kpis
+from playmetrics.operators.joins import sized_broadcast
 from playmetrics.plans.common import (
     ENRICHED_PLAYS_CTES,
     accepted,
@@ -216,7 +217,7 @@ FROM tracks"""
 def union_accepted_batches(spark: SparkSession, root: str) -> DataFrame:
     """All play rows of the accepted files as one table, unparsed, with each row's batch."""
     t = inputs(spark, root)
-    files = accepted(t).withColumnRenamed("path", "source_file")
+    files = sized_broadcast(accepted(t).withColumnRenamed("path", "source_file"))
     return t.plays.join(files, "source_file", "inner").select(
         "batch_no", "source_file", "user_id", "track_id", "listen_time")
 

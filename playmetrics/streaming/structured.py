@@ -25,6 +25,7 @@ from playmetrics import schemas
 from playmetrics.operators import enrich, kpis
 from playmetrics.operators.joins import sized_broadcast
 from playmetrics.sinks.parquet import ENRICHED_SCHEMA
+from playmetrics.sources.csv import csv_batch_scan
 
 # Plays as staged per landing file: the text columns and the file they came from.
 PLAY_FILE_SCHEMA = schemas.PLAYS
@@ -208,43 +209,92 @@ def hourly_hot_tracks(stream: DataFrame, readable_files: DataFrame, table: str,
     return shared.where((F.col("plays") >= min_plays) & (F.col("share") >= min_share))
 
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file, without reading the rest."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path.replace(" ", "%20")))
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def _plays_of_batch(spark: SparkSession, paths: list[str], fmt: str) -> DataFrame:
+    """Play rows of the files of one micro-batch; each CSV file is bound by its own header.
+
+    CSV files without every play column give no rows, as in the daily job.
+    """
+    if fmt != "csv":
+        return spark.read.schema(PLAY_FILE_SCHEMA).parquet(*paths)
+    headers = [(path, _first_line(spark, path)) for path in paths]
+    return csv_batch_scan(spark, [(path, line) for path, line in headers
+                                  if set(schemas.REQUIRED_PLAY_COLUMNS) <= set(line.split(","))])
+
+
 def ingest_and_archive(spark: SparkSession, landing_dir: str, archive_dir: str,
-                       readable_files: DataFrame, listeners: DataFrame, tracks: DataFrame,
+                       readable_files: DataFrame | None, listeners: DataFrame, tracks: DataFrame,
                        store_root: str, checkpoint: str, fmt: str = "parquet",
                        run_date=None, files_per_trigger: int = 1) -> None:
     """Ingest landed stream files once each, recompute touched days' KPIs, archive the files.
 
-    Each micro-batch stores its files' enriched plays under
-    ``{store_root}/enriched/batch_id=N/`` (a replayed batch rewrites its own
-    folder), then recomputes the per-(date, genre) KPIs of the days it
-    touched from everything stored so far and replaces those days in
-    ``{store_root}/kpis``. Spark's file source moves each consumed file to
-    ``archive_dir`` once its batch has committed; files never read stay put.
-    A restart resumes from ``checkpoint``: no file is skipped or read twice.
+    The stream lists the files as they land; each micro-batch reads its own.
+    It stores their enriched plays under ``{store_root}/enriched/batch_id=N/``
+    (a replayed batch rewrites its own folder), then recomputes the
+    per-(date, genre) KPIs of the days it touched from everything stored so
+    far and replaces those days in ``{store_root}/kpis``. ``readable_files``
+    limits Parquet rows to files with a complete header; CSV files are judged
+    by the header they have. When the stream has committed, every consumed
+    file, the last one included, moves to ``archive_dir``; files never read
+    stay put. A restart resumes from ``checkpoint``: no file is skipped or
+    read twice, and files an interrupted run left behind are archived.
     """
-    stream = (spark.readStream.format(fmt).schema(PLAY_FILE_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", "36500d")
-              .option("cleanSource", "archive")
-              .option("sourceArchiveDir", archive_dir)
-              .load(landing_dir))
-    enriched = enrich.enrich(clean_stream(stream, readable_files), listeners, tracks, run_date)
+    listing = (spark.readStream.format("binaryFile").schema(_LISTING)
+               .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d")
+               .load(landing_dir).select("path"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        paths = [row.path for row in batch.collect()]  # at most files_per_trigger
+        plays = _plays_of_batch(spark, paths, fmt)
+        clean = (enrich.drop_incomplete(enrich.parse_plays(plays)) if readable_files is None
+                 or fmt == "csv" else clean_stream(plays, readable_files))
         batch_path = f"{store_root}/enriched/batch_id={batch_id}"
-        batch.write.mode("overwrite").partitionBy("listen_date").parquet(batch_path)
+        (enrich.enrich(clean, listeners, tracks, run_date)
+         .write.mode("overwrite").partitionBy("listen_date").parquet(batch_path))
         days = [r.listen_date for r in spark.read.schema(ENRICHED_SCHEMA).parquet(batch_path)
                 .select("listen_date").distinct().collect()]
-        if not days:
-            return
-        stored = (spark.read.schema(T.StructType(ENRICHED_SCHEMA.fields + [
-            T.StructField("batch_id", T.LongType())])).parquet(f"{store_root}/enriched")
-            .where(F.col("listen_date").isin(days)))
-        touched = kpis.genre_kpis(kpis.kpi_rows_from_enriched(stored))
-        (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(f"{store_root}/kpis"))
-
-    _run(enriched.writeStream.foreachBatch(step), checkpoint)
+        if days:
+            stored = (spark.read.schema(T.StructType(ENRICHED_SCHEMA.fields + [
+                T.StructField("batch_id", T.LongType())])).parquet(f"{store_root}/enriched")
+                .where(F.col("listen_date").isin(days)))
+            touched = kpis.genre_kpis(kpis.kpi_rows_from_enriched(stored))
+            (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("date").parquet(f"{store_root}/kpis"))
+        batch.write.mode("overwrite").parquet(f"{store_root}/consumed/batch_id={batch_id}")
+
+    _run(listing.writeStream.foreachBatch(step), checkpoint)
+    _archive_consumed(spark, f"{store_root}/consumed", landing_dir, archive_dir)
+
+
+def _archive_consumed(spark: SparkSession, consumed: str, landing_dir: str, archive_dir: str) -> None:
+    """Move every consumed file that is still in the landing folder to the archive."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    landing = jvm.org.apache.hadoop.fs.Path(landing_dir)
+    fs = landing.getFileSystem(conf)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(consumed)):
+        return
+    files = spark.read.schema("path string").parquet(consumed).distinct()
+    for row in files.toLocalIterator():
+        source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.path.replace(" ", "%20")))
+        inside = source.toUri().getPath().removeprefix(landing.toUri().getPath()).lstrip("/")
+        target = jvm.org.apache.hadoop.fs.Path(f"{archive_dir}/{inside}")
+        if fs.exists(source):
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target):
+                raise OSError(f"could not archive {row.path}")
 
 
 def closed_days(spark: SparkSession, table: str) -> DataFrame:

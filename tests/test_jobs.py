@@ -128,3 +128,77 @@ def test_runs_over_the_same_days_keep_each_others_plays(spark, root):
     expected = enrich.enrich(enrich.clean_plays(t.plays, readable.select("path")),
                              t.listeners, t.tracks).count()
     assert spark.read.parquet(f"{store}/enriched").count() == expected
+
+
+def test_rerun_of_a_corrected_file_replaces_all_it_stored(spark, tmp_path):
+    """A corrected delivery of one file lost a day: the day leaves the store and the KPIs."""
+    from tests.test_golden import FILES, write_golden
+    golden = write_golden(spark, str(tmp_path / "tables"))
+    plays = spark.read.parquet(f"{golden}/plays.parquet")
+    # One more play, on a day that no other play has.
+    kept = plays.where((F.col("source_file") == FILES[0]) & F.col("listen_time").startswith("2024"))
+    extra = kept.limit(1).withColumn("listen_time", F.lit("2024-06-09 10:00:00"))
+    target = str(tmp_path / "run")
+
+    def days(name, rows):
+        for table in ("listeners", "tracks", "landing_files", "file_manifest"):
+            spark.read.parquet(f"{golden}/{table}.parquet").write.parquet(
+                str(tmp_path / name / f"{table}.parquet"))
+        rows.write.parquet(str(tmp_path / name / "plays.parquet"))
+        out = jobs.kpi_job(inputs(spark, str(tmp_path / name)), target, scope="batch")
+        stored = spark.read.schema("listen_date date, source_file string").parquet(out.enriched)
+        return [{str(r[0]) for r in frame.where(F.col("source_file") == FILES[0]).select(day).collect()}
+                for frame, day in ((jobs.read_kpis(spark, out), "date"), (stored, "listen_date"))]
+
+    before = days("old", plays.unionByName(extra))
+    assert all("2024-06-09" in found for found in before)
+    assert days("new", plays) == [found - {"2024-06-09"} for found in before]
+
+
+def test_files_load_in_landing_order(spark, root, tmp_path):
+    """Landing order decides which file's items are served, not path order."""
+    for name in ("listeners", "tracks", "plays", "file_manifest", "ingest_log", "served_items"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    landed = spark.read.parquet(f"{root}/landing_files.parquet")
+    # Made-up landing times: the last path landed first.
+    landed.withColumn("modified_at", F.timestamp_seconds(
+        F.lit(4_000_000_000) - F.unix_timestamp("modified_at"))).write.parquet(
+            str(tmp_path / "landing_files.parquet"))
+    new = jobs.publish_each_file(spark, str(tmp_path), LOAD_TIME)
+    expected = serving_reports.serving_load_batches(spark, str(tmp_path), loaded_at=LOAD_TIME)
+    assert _rows(new) == _rows(expected.select(*schemas.SERVED_ITEMS.fieldNames()))
+
+
+def test_archived_plays_still_count(spark, root):
+    """After consumed files were archived, a new file's days keep the plays stored before."""
+    t = inputs(spark, root)
+    readable = incremental.readable_stream_files(t.landing_files)
+    last = readable.orderBy(F.desc("modified_at"), F.desc("path")).first().path
+    whole = incremental.touched_day_kpis(t, t.ingest_log.limit(0))
+    store = run_folder(spark, "ingest")
+
+    class Landing:
+        """The same tables with only some files still in the landing folders."""
+
+        def __init__(self, kept):
+            self.spark, self.listeners, self.tracks = spark, t.listeners, t.tracks
+            self.landing_files = t.landing_files.where(kept)
+            self.plays = t.plays.join(self.landing_files.select(
+                F.col("path").alias("source_file")), "source_file", "left_semi")
+
+    incremental.ingest(Landing(F.col("path") != last), t.ingest_log.limit(0), store)
+    second = incremental.ingest(Landing(F.col("path") == last), t.ingest_log.limit(0), store)
+    columns = incremental.KPI_COLUMNS
+    got = second.touched_kpis.select(*columns)
+    days = got.select("date").distinct()
+    assert got.count() > 0
+    assert _rows(got) == _rows(whole.join(days, "date", "left_semi").select(*columns))
+
+
+def test_a_replaced_dimension_is_measured_anew(spark, tmp_path):
+    from playmetrics.operators.joins import measured_bytes
+    path = str(tmp_path / "dim")
+    spark.range(3).coalesce(1).write.parquet(path)
+    small = measured_bytes(spark.read.parquet(path))
+    spark.range(9000).coalesce(1).write.mode("overwrite").parquet(path)
+    assert measured_bytes(spark.read.parquet(path)) > 100 * small

@@ -62,3 +62,17 @@ def test_reports_read_the_plays_once(spark, root, name):
     df = getattr(module, name)(spark, root)
     df.write.format("noop").mode("overwrite").save()
     assert _plan(df).count("plays.parquet") <= 1
+
+
+def test_plays_are_not_shuffled_by_file(spark, root):
+    """The list of files is small and goes to the plays, however Spark estimates it."""
+    from pyspark.sql import functions as F
+    from playmetrics.operators import enrich
+    plays = inputs(spark, root).plays
+    files = spark.range(2000).select(F.concat(F.lit("landing/streams/"), "id").alias("path"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(enrich.plays_of_files(plays, files))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(source_file" not in plan

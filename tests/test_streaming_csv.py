@@ -44,3 +44,30 @@ def test_csv_files_stream_once(spark, tmp_path):
                  for r in rows)
     assert got == [(1, "t1", "pop", "a.csv"), (1, "t1", "pop", "b.csv"),
                    (2, "t2", "jazz", "a.csv")]
+
+
+def test_ingest_archives_and_loses_nothing(spark, tmp_path):
+    """Files land in two steps; one lacks a play column; the day's KPIs cover all stored plays."""
+    landing, archive = tmp_path / "in", tmp_path / "arch"
+    landing.mkdir()
+    head = "user_id,track_id,listen_time\n"
+    (landing / "a.csv").write_text(head + "1,t1,2024-06-25 08:00:00\n1,t1,2024-06-25 09:00:00\n")
+    (landing / "short.csv").write_text("user_id,track_id\n1,t1\n")
+    (landing / "b.csv").write_text("device,listen_time,track_id,user_id\nx,2024-06-25 10:00:00,t1,2\n")
+    listeners = spark.createDataFrame([(1, "Ana", 30, "PT", dt.date(2024, 1, 5))], schemas.LISTENERS)
+    row = {f.name: None for f in schemas.TRACKS.fields} | {
+        "id": 1, "track_id": "t1", "duration_ms": "1000", "track_genre": "pop"}
+    tracks = spark.createDataFrame([tuple(row.values())], schemas.TRACKS)
+    store, checkpoint = run_folder(spark, "store"), run_folder(spark, "ckpt")
+
+    def run():
+        structured.ingest_and_archive(spark, str(landing), str(archive), None, listeners, tracks,
+                                      store, checkpoint, fmt="csv")
+        return [(r.track_genre, r.listen_count, r.unique_listeners)
+                for r in spark.read.parquet(f"{store}/kpis").collect()]
+
+    assert run() == [("pop", 3, 2)]
+    assert not list(landing.glob("*.csv")) and len(list(archive.glob("*.csv"))) == 3
+    (landing / "c.csv").write_text(head + "1,t1,2024-06-25 11:00:00\n")
+    assert run() == [("pop", 4, 2)]
+    assert not list(landing.glob("*.csv")) and len(list(archive.glob("*.csv"))) == 4
