@@ -18,8 +18,10 @@ a null id come first; repeated rows are stored each.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ from playmetrics.llm.words import row_chunks, utf8
 CHUNK_BITS = 8
 # Bits of a bitmap per entry of its rank directory.
 RANK_BLOCK = 512
+# Latin letters that are one character each in either case, and the marks that often follow a word.
+LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]*)")
+LOWER_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<long>, "
             "levels array<struct<chunks: binary, more: binary, ranks: binary>>")
@@ -97,19 +102,51 @@ class AddressableCodes:
                      np.frombuffer(p["ranks"], dtype="<u4")) for p in parts])
 
 
+def _same_ids(tokenizer, quick) -> bool:
+    """Whether letters may be lower-cased, and cut from marks behind them, before encoding."""
+    def ids(encoder, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in encoder.encode_batch_fast(words, add_special_tokens=False)]
+    whole, letters, marks = ids(tokenizer, ["ÉTUDES?!", "études", "?!"])
+    return whole == letters + marks and [letters] == ids(quick, ["études"])
+
+
 @lru_cache(maxsize=2)
 def _word_encoder(vocabulary: str) -> WordStore:
-    """A store of words encoded with the tokenizers library; words are cut at white space."""
+    """A store of words encoded with the tokenizers library; words are cut at white space.
+
+    Most words are letters with a few marks behind them. Where the tokenizer
+    allows it, their letters are encoded once in lower case, and without its
+    normalisation, which would leave them as they are and takes most of its time.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def encode(words: list[str]) -> Ragged:
-        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return Ragged(np.array([i for ids in found for i in ids], dtype=np.int32),
-                      np.array([len(ids) for ids in found], dtype=np.int64))
-    return WordStore(encode)
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    tokenizer, quick = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+    quick.normalizer = normalizers.Sequence([])
+    quick.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for encoder in (tokenizer, quick):
+        encoder.encode_special_tokens = True  # their names in a text are ordinary text
+
+    def encode(pieces: list[str]) -> Ragged:
+        plain = [shortcut and LOWER_LETTERS.fullmatch(piece) is not None for piece in pieces]
+        fast = iter(quick.encode_batch_fast(list(compress(pieces, plain)), add_special_tokens=False))
+        full = iter(tokenizer.encode_batch_fast(
+            [piece for piece, known in zip(pieces, plain) if not known], add_special_tokens=False))
+        found = [next(fast if known else full).ids for known in plain]
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return Ragged(np.fromiter(chain.from_iterable(found), dtype=np.int32, count=lengths.sum()),
+                      lengths)
+
+    def cut(word: str) -> list[str]:
+        found = LETTERS_AND_MARKS.fullmatch(word)
+        return [word] if found is None else [found[1].lower(), found[2]]
+
+    def encode_cut(words: list[str]) -> Ragged:
+        at, counts = pieces.places([cut(word) for word in words])
+        return pieces.rows.take(at).merged(counts)
+
+    shortcut = _same_ids(tokenizer, quick)
+    pieces = WordStore(encode)
+    return WordStore(encode_cut) if shortcut else pieces
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int,
