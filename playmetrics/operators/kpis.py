@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.parsing import duration_ms_value
@@ -183,3 +183,50 @@ def kpi_tables_from(kpis: DataFrame, songs: DataFrame, by: Sequence[str] = ()
         "top_songs": songs,
         "top_genres": top_genres(kpis, by=by),
     }
+
+
+def genre_kpis_with_part(rows: DataFrame, in_part: Column, prefix: str) -> DataFrame:
+    """The per-(date, genre) KPIs of all rows beside those of the rows where ``in_part`` holds.
+
+    The part's columns carry ``prefix``. A group without such rows has counts
+    of 0, no rank, and NULL seconds. Both sets come from one pass.
+    """
+    weighted = F.col("ms") * F.col("weight")
+    users = rows.groupBy("date", "track_genre", "user_id").agg(
+        F.sum("weight").alias("plays"), F.sum(weighted).alias("user_ms"),
+        F.sum(F.when(in_part, F.col("weight"))).alias("part_plays"),
+        F.sum(F.when(in_part, weighted)).alias("part_user_ms"))
+
+    def metrics(plays: str, user_ms: str, name: str) -> list[Column]:
+        return [F.coalesce(F.sum(plays), F.lit(0)).alias(f"{name}listen_count"),
+                F.count(plays).alias(f"{name}unique_listeners"),
+                (F.sum(user_ms) / 1000.0).alias(f"{name}total_listening_seconds"),
+                (F.avg(user_ms) / 1000.0).alias(f"{name}avg_listening_time_per_user")]
+
+    found = users.groupBy("date", "track_genre").agg(
+        *metrics("plays", "user_ms", ""), *metrics("part_plays", "part_user_ms", prefix))
+    for name in ("", prefix):
+        count = F.col(f"{name}listen_count")
+        day = Window.partitionBy("date").orderBy(count.desc(), F.asc_nulls_last("track_genre"))
+        found = found.withColumn(f"{name}rank", F.when(count > 0, F.row_number().over(day)))
+    return found
+
+
+def new_top_songs(rows: DataFrame, earlier: Column, k: int = TOP_SONGS) -> DataFrame:
+    """Per (date, genre), how many of the top songs were not on top among the ``earlier`` rows."""
+    songs = ["date", "track_genre", "track_id", "track_name"]
+    counts = rows.groupBy(*songs).agg(
+        F.sum("weight").alias("all_plays"),
+        F.sum(F.when(earlier, F.col("weight"))).alias("earlier_plays")).checkpoint()
+
+    def top(plays: str) -> DataFrame:
+        order = Window.partitionBy("date", "track_genre").orderBy(
+            F.desc(plays), "track_id", F.asc_nulls_last("track_name"))
+        return (counts.where(F.col(plays) > 0).withColumn("place", F.row_number().over(order))
+                .where(F.col("place") <= k).select(*songs))
+
+    # One row per song and list: a song found once is on the final list only, or has left it.
+    both = top("all_plays").withColumn("final", F.lit(1)).unionByName(
+        top("earlier_plays").withColumn("final", F.lit(0)))
+    return (both.groupBy(*songs).agg(F.min("final").alias("new"))
+            .groupBy("date", "track_genre").agg(F.sum("new").cast("int").alias("new_top_songs")))
