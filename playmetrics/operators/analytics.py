@@ -124,23 +124,26 @@ def genre_day_over_day(genre_counts: DataFrame) -> DataFrame:
 def genre_rolling_7day(rows: DataFrame, days: int = 7) -> DataFrame:
     """Plays and distinct listeners of each genre over the ``days`` days ending on each day.
 
-    ``rows`` are KPI rows (date, track_genre, user_id, weight). Each (genre,
-    listener, day) contributes to the ``days`` end dates whose window covers
-    it, so distinct listeners over a window come from one grouped count on a
-    set at most ``days`` times the per-day distinct set. Only (date, genre)
-    pairs with plays on the end date are reported.
+    ``rows`` are KPI rows (date, track_genre, user_id, weight). A listener's
+    active day stands for the end dates it reaches before the listener's next
+    active day in the genre, so each listener counts once per end date and
+    plain counts, which combine before the shuffle, are enough. Only (date,
+    genre) pairs with plays on the end date are reported.
     """
-    per_user_day = (rows.groupBy("track_genre", "user_id", F.col("date").alias("day"))
-                    .agg(F.sum("weight").alias("n")))
-    spread = per_user_day.select(
-        "track_genre", "user_id", "n", "day",
-        F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("date"))
-    rolled = (spread.groupBy("date", "track_genre")
-              .agg(F.sum("n").alias("plays_7d"),
-                   F.count_distinct("user_id").alias("listeners_7d"),
-                   F.max((F.col("day") == F.col("date")).cast("int")).alias("played")))
-    return rolled.where(F.col("played") == 1).select(
-        "date", "track_genre", F.col("plays_7d").cast("bigint").alias("plays_7d"), "listeners_7d")
+    listener = Window.partitionBy("track_genre", "user_id").orderBy("day")
+    last = F.least(F.date_add("day", days - 1), F.date_sub(F.lead("day").over(listener), 1))
+    reached = (rows.groupBy("track_genre", "user_id", F.col("date").alias("day"))
+               .agg(F.sum("weight").alias("n")).withColumn("last", last)
+               .select("track_genre", "n", "day",
+                       F.explode(F.sequence("day", "last")).alias("date")))
+    daily = reached.groupBy("date", "track_genre").agg(
+        F.count(F.lit(1)).alias("listeners_7d"),
+        F.sum(F.when(F.col("day") == F.col("date"), F.col("n"))).alias("plays"))
+    recent = (Window.partitionBy("track_genre").orderBy(F.unix_date("date"))
+              .rangeBetween(1 - days, 0))
+    return (daily.withColumn("plays_7d", F.sum("plays").over(recent).cast("bigint"))
+            .where(F.col("plays").isNotNull())
+            .select("date", "track_genre", "plays_7d", "listeners_7d"))
 
 
 def genre_weekly_kpis(rows: DataFrame) -> DataFrame:
@@ -249,38 +252,31 @@ def listening_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                        bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Split each listener's plays into sessions separated by more than ``gap_seconds``.
 
-    Two phases keep a heavy listener from landing in one task: plays are
-    first split into pieces within (listener, time bucket) partitions, then
-    the much smaller set of pieces is chained per listener, a piece joining
-    the previous one when the gap between them is at most ``gap_seconds``.
-    A listener has at most one piece per bucket and session, so even an
-    account holding a large share of all plays chains only a few thousand
-    pieces a month, while its plays are sorted in many bucket-sized tasks.
-    The plays are read once: their per-(piece, track) summary is saved to the
-    checkpoint folder and feeds both the session bounds and distinct tracks.
+    Plays of one time bucket are never further apart than the gap, so they
+    belong together whatever their order: they are grouped by (listener,
+    bucket, track), which combines before the shuffle, and only the buckets
+    are chained per listener. Even an account holding a large share of all
+    plays has just a few thousand buckets a month. The plays are read once:
+    the grouped rows are saved to the checkpoint folder and feed both the
+    session bounds and the distinct tracks.
     """
+    if bucket_seconds > gap_seconds:
+        raise ValueError("a bucket must not be longer than the gap between sessions")
     gap_us = gap_seconds * 1_000_000
     t = F.unix_micros("listen_time")
-    plays = clean.select("user_id", "track_id", t.alias("t"),
-                         F.floor(t / F.lit(bucket_seconds * 1_000_000)).alias("bucket"))
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
-    starts = F.when(F.col("t") - F.lag("t").over(in_bucket) <= gap_us, 0).otherwise(1)
-    numbered = plays.withColumn("piece", F.sum(starts).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    # One pass over the plays: pieces per track, saved so that both the piece
-    # bounds and the distinct tracks of a session are read from it.
-    piece_tracks = (numbered.groupBy("user_id", "bucket", "piece", "track_id")
-                    .agg(F.min("t").alias("t0"), F.max("t").alias("t1"),
-                         F.count(F.lit(1)).alias("n"))
-                    .checkpoint())
-    pieces = (piece_tracks.groupBy("user_id", "bucket", "piece")
-              .agg(F.min("t0").alias("p_start"), F.max("t1").alias("p_end")))
-    by_user = Window.partitionBy("user_id").orderBy("p_start")
-    opens = F.when(F.col("p_start") - F.lag("p_end").over(by_user) <= gap_us, 0).otherwise(1)
-    chained = pieces.withColumn("session", F.sum(opens).over(
-        by_user.rowsBetween(Window.unboundedPreceding, 0))).select(
-        "user_id", "bucket", "piece", "session")
-    sessions = (piece_tracks.join(chained, ["user_id", "bucket", "piece"])
+    bucket_tracks = (clean.select("user_id", "track_id", t.alias("t"),
+                                  F.floor(t / F.lit(bucket_seconds * 1_000_000)).alias("bucket"))
+                     .groupBy("user_id", "bucket", "track_id")
+                     .agg(F.min("t").alias("t0"), F.max("t").alias("t1"),
+                          F.count(F.lit(1)).alias("n"))
+                     .checkpoint())
+    buckets = (bucket_tracks.groupBy("user_id", "bucket")
+               .agg(F.min("t0").alias("b_start"), F.max("t1").alias("b_end")))
+    by_user = Window.partitionBy("user_id").orderBy("bucket")
+    opens = F.when(F.col("b_start") - F.lag("b_end").over(by_user) <= gap_us, 0).otherwise(1)
+    chained = buckets.withColumn("session", F.sum(opens).over(
+        by_user.rowsBetween(Window.unboundedPreceding, 0))).select("user_id", "bucket", "session")
+    sessions = (bucket_tracks.join(chained, ["user_id", "bucket"])
                 .groupBy("user_id", "session")
                 .agg(F.min("t0").alias("s_us"), F.max("t1").alias("e_us"),
                      F.sum("n").alias("plays"),
