@@ -38,6 +38,9 @@ RANK_BLOCK = 512
 # Latin letters that are one character each in either case, and the marks that often follow a word.
 LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]*)")
 LOWER_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
+# Python's str.split also cuts at these four control characters, which tokenizers take for marks.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<long>, "
             "levels array<struct<chunks: binary, more: binary, ranks: binary>>")
@@ -102,6 +105,11 @@ class AddressableCodes:
                      np.frombuffer(p["ranks"], dtype="<u4")) for p in parts])
 
 
+def words_of(text: str) -> list[str]:
+    """The parts of a text between white space."""
+    return list(filter(None, WHITE_SPACE.split(text))) if SEPARATORS.search(text) else text.split()
+
+
 def _same_ids(tokenizer, quick) -> bool:
     """Whether letters may be lower-cased, and cut from marks behind them, before encoding."""
     def ids(encoder, words: list[str]) -> list[list[int]]:
@@ -164,7 +172,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int,
             text = batch.column(1).fill_null("")
             for first, last in row_chunks(utf8(text)[1]):
                 rows = text.slice(first, last - first).to_pylist()
-                at, counts = store.places([row.split() for row in rows])
+                at, counts = store.places([words_of(row) for row in rows])
                 end = Ragged(np.array([end_id], dtype=np.int32), np.ones(1, dtype=np.int64))
                 at = np.insert(at, np.cumsum(counts), len(store.rows.lengths))
                 found = store.rows.with_rows(end).take(at).merged(counts + 1)

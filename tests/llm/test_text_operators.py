@@ -135,6 +135,23 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows):
         start += len(ids)
 
 
+def test_odd_words_get_the_tokenizer_s_ids(spark):
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    # Made-up words: capitals that lower-case unusually, marks, accents apart, control characters.
+    texts = ["ΟΔΟΣ İstanbul ẞß", "ÉÉ?! Straße.,; don't DON'T it's,", "<|endoftext|> a", "a!\u0338 b",
+             "ÿŸ µ×÷ ªº", "ab\u0301, Ab\u0301", "\x1c a\x1fb", "\x85a\u00a0b\u3000c\u200b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = run_folder(spark, "odd_tokens")
+    token_store.write_tokens(docs, path, vocabulary, end_id=2)
+    found = {r["doc_id"]: r["ids"] for r in token_store.read_documents(spark, path).collect()}
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    for i, text in enumerate(texts):
+        assert found[i] == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_language_held_out(docs, no_docs, rows):
     model = language.fit(docs, train=F.col("doc_id") % 2 == 0)
     out = {r["doc_id"]: r for r in language.predict(docs, model).collect()}
