@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ALLOW, BLOCK = "allow", "block"
-# Pages whose texts give the word model, rows per verdict that train the classifier,
-# and words kept of the word model.
-WORD_PAGES = 10_000
+# Rows per verdict that train the classifier, and words kept of the word model.
 ROWS_PER_VERDICT = 20_000
 VOCABULARY = 50_000
 LONGEST_WORD = 24
@@ -104,11 +102,12 @@ def fit(judged: DataFrame, pages: DataFrame) -> UrlModel:
     """Learn from URLs that rules decide.
 
     ``judged`` has url, host, path and verdict (null where no rule decides);
-    ``pages`` has url and html. Both samples are bounded by the module's
-    constants, and so are the collected word and token counts.
+    ``pages`` has url and html; the words of all pages are counted, and the
+    commonest kept. The training rows and the collected counts are bounded by
+    the module's constants.
     """
     text = F.regexp_replace("html", r"<[^>]*>", " ")
-    counted = (_sampled(pages.filter("html is not null"), "url", WORD_PAGES)
+    counted = (pages.filter("html is not null")
                .select(F.explode(F.split(F.lower(text), r"[^a-z]+")).alias("word"))
                .filter(f"length(word) between 1 and {LONGEST_WORD}")
                .groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
