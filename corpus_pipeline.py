@@ -18,11 +18,13 @@ from playmetrics.llm.storage import broadcast_if_small, stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a language (no text, or no letter); note the language of the rest.
 
-    Only missing language labels are filled in; given ones stay.
+    Only missing language labels are filled in; given ones stay. A table
+    without any label teaches no language: its documents stay unlabelled.
     """
-    found = language.predict(docs, language.fit(docs), lang_to="_found", score_to="_score")
-    return found.filter(F.col("_found") != language.UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "_found")).select(docs.columns)
+    found = language.predict(docs.filter(F.col("text").rlike(r"\p{L}")), language.fit(docs),
+                             lang_to="_found", score_to="_score")
+    return found.withColumn("lang", F.coalesce("lang", F.nullif(
+        "_found", F.lit(language.UNDETERMINED)))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

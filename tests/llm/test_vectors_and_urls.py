@@ -59,3 +59,11 @@ def test_pipeline_stages(spark, docs, no_docs, tmp_path):
         assert encoded.count() == rows.count()
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").select("doc_id").toPandas()["doc_id"]
     assert {5, 60, 64} <= set(kept) and not {65, 66} & set(kept)
+
+
+def test_unlabelled_documents_stay(spark, docs, rows):
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, bare, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [
+        r[0] for r in rows if any(c.isalpha() for c in r[1] or "")]
+    assert {r["lang"] for r in kept} == {None}
