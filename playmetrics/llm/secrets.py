@@ -32,7 +32,8 @@ class Rule:
     """A kind of secret: pattern, and the least length of the value it must hold.
 
     ``fold`` makes letters match in either case. The value is the match
-    without what ``lead`` matches at its start.
+    without what ``lead`` matches at its start. What ``tail`` matches behind
+    the pattern belongs to the secret too.
     """
 
     kind: str
@@ -40,14 +41,22 @@ class Rule:
     least: int = 0
     fold: bool = False
     lead: str = ""
+    tail: str = ""
 
 
+# A key goes on to its END line. Where that is missing, header fields and base64 lines belong to it;
+# lines may be indented, quoted, or joined by written-out line breaks.
+_BREAK = r"""(?:[\s>"',+#*]|\\[nrt])*+"""
+_KEY_BODY = (r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+             rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\r\n])*+)*+"
+             rf"(?:(?:{_BREAK}[A-Za-z0-9/+=]{{16,}}+)++(?:{_BREAK}[A-Za-z0-9/+=]++)?)?")
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]+""",
          least=6, fold=True, lead=r"""[^:=]*[:=] *["']?"""),
     Rule("access", "AKIA[A-Z0-9]+", least=20),
     Rule("hex", "[0-9a-f]{8,}", least=24),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", tail=_KEY_BODY),
     Rule("code_host", "gh[oprsu]_[A-Za-z0-9]+", least=40),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", least=15),
     Rule("payment", "sk_live_[A-Za-z0-9]+", least=24),
@@ -190,6 +199,7 @@ class Scanner:
         self.rules = rules
         self.parts = [Positions(r.pattern, r.fold) for r in rules]
         self.leads = [re.compile(r.lead.encode()) for r in rules]
+        self.tails = [re.compile(r.tail.encode()) for r in rules]
         sets = {s for p in self.parts for s in p.bytes}
         alike: dict[tuple, list[int]] = {}
         for byte in range(256):
@@ -255,7 +265,7 @@ class Scanner:
             floor[rule] = end
             lead = self.leads[rule].match(data, start, end)
             if end - lead.end() >= self.rules[rule].least:
-                found.append((start, rule, end))
+                found.append((start, rule, self.tails[rule].match(data, end).end()))
         return sorted(found)
 
 

@@ -87,6 +87,21 @@ def test_redaction_keeps_the_rest(spark):
     assert out == {1: "é [REDACTED]' end", 2: None, 3: ""}
 
 
+def test_redaction_takes_whole_private_keys():
+    # Made-up keys: random letters between the marks of a key file.
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("ABCxyz019+/", k=n)) for n in (64, 64, 64, 9)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    for line_break in ("\n", "\r\n", "\\n", "\n    ", "\n> "):
+        for body in (lines, fields + lines):
+            whole = line_break.join([begin, *body, end])
+            assert secrets._without(f"é {whole} on", secrets.RULES, "#") == "é # on"
+            cut = line_break.join([begin, *body])
+            assert secrets._without(f"é {cut}", secrets.RULES, "#") == "é #"
+    assert secrets._without(f"{begin} starts a key.", secrets.RULES, "#") == "# starts a key."
+
+
 def test_quality_measures(docs, no_docs, rows):
     out = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     for doc_id, text, *_ in rows:
