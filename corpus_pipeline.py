@@ -31,13 +31,29 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Keep one document, the one with the smallest id, of each group of near copies.
 
     Groups are connected by five-word shingles with a Jaccard similarity of
-    80 % or more. Rows without an id are kept.
+    80 % or more. Rows without an id are kept. Of rows that share an id, one
+    with a text stays, so that later stages can tell documents by their id.
     """
+    docs = _one_row_per_id(docs)
     groups = ngram_join.near_copies(docs, words=5, percent=80)
     dropped = stored(groups.filter("component_id < doc_id").select("doc_id").distinct(), "dropped")
     return docs.join(broadcast_if_small(dropped, 16), "doc_id", "left_anti").select(docs.columns)
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep the row with the greatest text of each repeated id; only repeated rows are moved."""
+    repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter(
+        "count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_small(repeated, 16)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    single = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max(F.struct("text", *others)).alias("_row")).select("doc_id", "_row.*")
+    return stored(docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
+        single), "single")
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays."""
     return secrets.redact(docs).withColumn("n_chars", F.length("text").cast("long"))

@@ -67,3 +67,9 @@ def test_unlabelled_documents_stay(spark, docs, rows):
     assert sorted(r["doc_id"] for r in kept) == [
         r[0] for r in rows if any(c.isalpha() for c in r[1] or "")]
     assert {r["lang"] for r in kept} == {None}
+
+
+def test_a_table_loaded_twice_counts_once(spark, docs):
+    def kept(frame):
+        return sorted(map(tuple, corpus_pipeline.drop_near_copies(spark, frame, "").collect()))
+    assert kept(docs.union(docs)) == kept(docs)
