@@ -2,16 +2,20 @@
 
 The model is an interpolated n-gram model with absolute discounting over words;
 its lowest order is a smoothed word distribution that covers every word of the
-training texts. Frequent n-grams form a trie: each level holds the children of
-all contexts of the level above as one monotone sequence, found through
-monotone pointers, with quantised log probabilities and back-off weights. The
-trie is one file that Spark ships to the executors, whose workers map it into
-memory; a lookup searches for a word among the successors of its context.
+training texts. Every n-gram that occurs in them counts, at any corpus size.
 
-An n-gram is frequent when it makes up at least one in ``MOST_ENTRIES`` of the
-training tokens. At most ``MOST_ENTRIES`` n-grams of each order can do so,
-which bounds the trie at any corpus size by one rule. Nothing is lost for rare
-words: their exact counts stay in a table and reach the texts through a join.
+A text's score is a sum over its n-grams: each carries what it adds to the log
+probability given the shorter ones, and the back-off weight it has as a context
+(all but the last token of a text are followed by one). So each n-gram can be
+looked up by itself, wherever it is kept:
+
+* Frequent n-grams, at least one in ``MOST_ENTRIES`` of the training tokens,
+  form a trie: each level holds the children of all contexts of the level above
+  as one monotone sequence, found through monotone pointers, with quantised
+  values. It is one file that Spark ships to the executors, whose workers map it
+  into memory. At most ``MOST_ENTRIES`` n-grams of each order are frequent.
+* All others stay in a table and reach the texts through a join, which has no
+  hot keys, as those are in the trie.
 
 Defined results: a null or empty text is one end token; without training texts
 every probability is 1.
@@ -31,20 +35,21 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.llm.storage import stored
+from playmetrics.llm.storage import broadcast_if_small, stored
 from playmetrics.llm.succinct import EliasFano, map_arrays, write_arrays
 from playmetrics.llm.words import hash_words, mix, row_chunks, utf8
 
-ORDER = 3
 MOST_ENTRIES = 1 << 21
 SMOOTHING = 0.1
 DISCOUNT = 0.75
-# Log probabilities are stored in steps of 1/_STEPS.
+# The trie's values are stored in steps of 1/_STEPS.
 _STEPS = 2000
 _END = int(mix(np.array([0xE0D], dtype=np.uint64)).view(np.int64)[0])
-# Counts a task gathers before it merges them, and rows of one emitted batch.
+# Counts or n-grams a task gathers before it merges them, and rows of one emitted batch.
 _GATHERED = 4_000_000
 _BATCH = 500_000
+# Bits by which an n-gram's first key is turned. They differ, or the middle word of three would cancel out.
+_TURNS = {2: 21, 3: 11}
 
 
 def _token_rows(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -104,6 +109,29 @@ def _contexts(nodes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return before
 
 
+def _pair(a: np.ndarray, b: np.ndarray, order: int = 2) -> np.ndarray:
+    """The key of n-grams of ``order`` tokens: one for the two hashes of :func:`_grams`."""
+    bits, turn = a.view(np.uint64), _TURNS[order]
+    return (bits << np.uint64(turn) | bits >> np.uint64(64 - turn)).view(np.int64) ^ b
+
+
+def _pair_column(order: int) -> Column:
+    """The same as :func:`_pair` of the columns ``a`` and ``b``."""
+    turn = _TURNS[order]
+    return F.shiftleft("a", turn).bitwiseOR(F.shiftrightunsigned("a", 64 - turn)).bitwiseXOR(F.col("b"))
+
+
+def _grams(words: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+    """Where n-grams of 2 or 3 tokens end, and the keys of their first and last ``order`` - 1 tokens."""
+    inside = np.ones(len(words), dtype=bool)
+    for step in range(order - 1):
+        inside[np.minimum(starts[:-1] + step, starts[1:] - 1)] = False
+    ends = np.flatnonzero(inside)
+    if order == 2:
+        return ends, words[ends - 1], words[ends]
+    return ends, _pair(words[ends - 2], words[ends - 1]), _pair(words[ends - 1], words[ends])
+
+
 class Trie:
     """Levels of frequent n-grams over mapped arrays.
 
@@ -113,17 +141,14 @@ class Trie:
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.words, self.exact = arrays["words"], arrays["exact"]
-        self.log_probs = [arrays["prob1"]]
-        self.back_offs, self.pointers, self.children = [arrays["back1"]], [], []
-        self.order = int(arrays["order"][0])
-        for level in range(2, self.order + 1):
+        self.values = [arrays[f"value{level}"] for level in (1, 2, 3)]
+        self.pointers, self.children = [], []
+        for level in (2, 3):
             def part(name, level=level):
                 return EliasFano({k.split(".")[1]: v for k, v in arrays.items()
                                   if k.startswith(f"{name}{level}.")})
             self.pointers.append(part("pointers"))
             self.children.append(part("children"))
-            self.log_probs.append(arrays[f"prob{level}"])
-            self.back_offs.append(arrays[f"back{level}"])
 
     def child(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The node at ``level`` of each (context node, word), or -1."""
@@ -142,20 +167,16 @@ class Trie:
         out[held] = np.where((found >= first) & (found < end), found, -1)[back]
         return out
 
-    def log10(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 P(word | up to ``order`` - 1 words before); for rare words only the back-off part."""
+    def look_up(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The summed values of the frequent n-grams that end at each token, and each order's nodes."""
         word = _place(self.words, words)
-        known = word >= 0
-        total = np.where(known, self.log_probs[0][np.maximum(word, 0)], 0).astype(np.float64)
-        context, nodes = _contexts(word, starts), word
-        for level in range(2, self.order + 1):
-            nodes = self.child(level, context, word)
-            weight = np.where(context >= 0, self.back_offs[level - 2][np.maximum(context, 0)], 0)
-            probs = self.log_probs[level - 1]
-            longer = probs[np.maximum(nodes, 0)] if len(probs) else 0
-            total = np.where(nodes >= 0, longer, total + weight)
-            context = _contexts(nodes, starts)
-        return total / _STEPS
+        nodes, total = [word], np.zeros(len(words))
+        for level in (2, 3):
+            nodes.append(self.child(level, _contexts(nodes[-1], starts), word))
+        for found, values in zip(nodes, self.values):
+            held = found >= 0
+            total[held] += values[found[held]]
+        return total / _STEPS, nodes
 
 
 def _counted(texts: DataFrame, keys_of) -> DataFrame:
@@ -169,71 +190,107 @@ def _counted(texts: DataFrame, keys_of) -> DataFrame:
     return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys that make up one in ``MOST_ENTRIES`` tokens or more, and their counts."""
-    found = counts.filter(F.col("n") >= tokens / MOST_ENTRIES).toPandas()
-    keys, counts = found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+def _counted_grams(texts: DataFrame, order: int) -> DataFrame:
+    """Counts ``n`` of all n-grams by the keys ``a`` and ``b`` of :func:`_grams`."""
+    def merged(gathered):
+        a, b = np.concatenate(gathered, axis=1)
+        _, at, n = np.unique(_pair(a, b, order), return_index=True, return_counts=True)
+        for i in range(0, len(at), _BATCH):
+            part = at[i:i + _BATCH]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(a[part]), pa.array(b[part]), pa.array(n[i:i + _BATCH])], names=["a", "b", "n"])
+
+    def run(batches):
+        gathered, size = [], 0
+        for batch in batches:
+            for _, words, starts in _token_rows(batch.column(0)):
+                gathered.append(np.stack(_grams(words, starts, order)[1:]))
+                size += gathered[-1].shape[1]
+                if size > _GATHERED:
+                    yield from merged(gathered)
+                    gathered, size = [], 0
+        if size:
+            yield from merged(gathered)
+    return texts.mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _quantised(log: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(log * _STEPS), -(1 << 15), 0).astype(np.int16)
+    return np.clip(np.round(log * _STEPS), -(1 << 15), (1 << 15) - 1).astype(np.int16)
+
+
+def _back_off() -> Column:
+    """log10 weight of the shorter context's distribution; 0 for what nothing follows."""
+    return F.when(F.col("next") > 0, F.log10(DISCOUNT * F.col("next") / F.col("n"))).otherwise(0.0)
 
 
 def fit(texts: DataFrame) -> tuple[DataFrame, dict[str, float], dict[str, np.ndarray]]:
-    """Count all texts (one column) and build the trie.
+    """Count all texts (one column) and value every n-gram.
 
-    Returns the table of all word counts (key, n), the totals ``tokens`` and
-    ``words``, and the trie's arrays.
+    Returns the table of the n-grams that are not frequent (key, ``plain``: for
+    words, how much likelier than an unseen word, ``value``), the totals
+    ``tokens`` and ``log_scale``, and the trie's arrays.
     """
-    table = stored(_counted(texts, lambda words, starts: words), "word_counts")
-    row = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    counts = stored(_counted(texts, lambda words, starts: words), "word_counts")
+    row = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, scale = row["n"], row["n"] + SMOOTHING * (row["v"] + 1)
-    words, counts = _frequent(table, tokens)
-    shared = texts.sparkSession.sparkContext.broadcast
-    exact = np.log10((counts + SMOOTHING) / scale)
-    arrays = {"words": words, "exact": exact, "prob1": _quantised(exact),
-              "scale": np.array([np.log10(scale)]), "order": np.array([ORDER])}
-    levels, context_counts = [shared(words)], counts
-    word_probs = probs = (counts + SMOOTHING) / scale
-    parents: list[np.ndarray] = []
-    for level in range(2, ORDER + 1):
-        def keys_of(hashes, starts, levels=tuple(levels)):
-            word = _place(levels[0].value, hashes)
-            nodes = word
-            for known in levels[1:]:
-                context = _contexts(nodes, starts)
-                nodes = np.where((context >= 0) & (word >= 0),
-                                 _place(known.value, context << 32 | np.maximum(word, 0)), -1)
-            context = _contexts(nodes, starts)
-            held = (context >= 0) & (word >= 0)
-            return context[held] << 32 | word[held]
-
-        keys, counts = _frequent(_counted(texts, keys_of), tokens)
-        context, word = keys >> 32, keys & 0xFFFFFFFF
-        kept = np.bincount(context, weights=counts - DISCOUNT, minlength=len(context_counts))
-        weight = 1 - kept / np.maximum(context_counts, 1)
-        # The probability after the shorter context: the same n-gram without its first word.
-        if level == 2:
-            lower = word_probs[word]
-        else:
-            second = parents[-1][context] << 32 | word
-            at = _place(levels[-1].value, second)
-            lower = np.where(at >= 0, probs[np.maximum(at, 0)] if len(probs) else 0,
-                             back[parents[-1][context]] * word_probs[word])
-        probs = (counts - DISCOUNT) / context_counts[context] + weight[context] * lower
-        arrays[f"back{level - 1}"], back = _quantised(np.log10(weight)), weight
-        arrays[f"prob{level}"] = _quantised(np.log10(probs))
-        pointers = np.searchsorted(context, np.arange(len(context_counts) + 1))
-        arrays |= {f"pointers{level}.{k}": v for k, v in EliasFano.of(pointers).arrays.items()}
-        arrays |= {f"children{level}.{k}": v
-                   for k, v in EliasFano.of(_relative(context, word)).arrays.items()}
-        levels.append(shared(keys))
-        parents.append(word)
-        context_counts = counts
-    arrays[f"back{ORDER}"] = np.zeros(len(context_counts), dtype=np.int16)
-    return table, {"tokens": tokens, "words": row["v"]}, arrays
+    pairs = stored(_counted_grams(texts, 2), "pair_counts")
+    triples = stored(_counted_grams(texts, 3), "triple_counts")
+
+    def followers(grams):
+        return grams.groupBy(F.col("a").alias("key")).agg(F.count("*").alias("next"))
+
+    words = stored(counts.join(followers(pairs), "key", "left").select(
+        "key", "n", "next", ((F.col("n") + SMOOTHING) / scale).alias("prob")), "words")
+    small = broadcast_if_small(words, 32)
+    # An n-gram multiplies the backed-off probability of its last word by ``gain``.
+    gain = 1 + (F.col("n") - DISCOUNT) / (DISCOUNT * F.col("before.next") * F.col("lower.prob"))
+    pairs = (pairs.join(small.select(F.col("key").alias("a"), F.struct(
+                 "next", (DISCOUNT * F.col("next") / F.col("n")).alias("weight")).alias("before")), "a")
+             .join(small.select(F.col("key").alias("b"), F.struct("prob").alias("lower")), "b")
+             .select("a", "b", "n", _pair_column(2).alias("key"), F.log10(gain).alias("gain"),
+                     (gain * F.col("before.weight") * F.col("lower.prob")).alias("prob")))
+    pairs = stored(pairs.join(followers(triples), "key", "left").withColumn(
+        "value", F.col("gain") + _back_off()).drop("gain"), "pairs")
+    triples = stored(
+        triples.join(pairs.select(F.col("key").alias("a"), F.struct("next").alias("before")), "a")
+        .join(pairs.select(F.col("key").alias("b"), F.struct("prob").alias("lower")), "b")
+        .select("a", "b", "n", _pair_column(3).alias("key"), F.log10(gain).alias("value")), "triples")
+
+    frequent = F.col("n") >= tokens / MOST_ENTRIES
+    plain = F.log10((F.col("n") + SMOOTHING) / SMOOTHING)
+    rest = words.filter(~frequent).select("key", plain.alias("plain"), (plain + _back_off()).alias("value"))
+    for grams in (pairs, triples):
+        rest = rest.unionByName(grams.filter(~frequent).select(
+            "key", F.lit(None).cast("double").alias("plain"), "value"))
+    arrays = _trie_arrays(
+        words.filter(frequent).select("key", F.log10("prob").alias("exact"), _back_off().alias("back")),
+        *(grams.filter(frequent).select("a", "b", F.col("value").cast("float"))
+          for grams in (pairs, triples)))
+    return rest, {"tokens": tokens, "log_scale": float(np.log10(scale))}, arrays
+
+
+def _trie_arrays(words: DataFrame, pairs: DataFrame, triples: DataFrame) -> dict[str, np.ndarray]:
+    """The trie of the frequent n-grams; all parts of a frequent n-gram are frequent."""
+    found = words.toPandas().sort_values("key")
+    keys, exact = found["key"].to_numpy(np.int64), found["exact"].to_numpy(np.float64)
+    arrays = {"words": keys, "exact": exact,
+              "value1": _quantised(exact + found["back"].to_numpy(np.float64))}
+    # Sorted keys of the level above, with the node and the last word of each.
+    nodes = last = np.arange(len(keys))
+    for level, grams in ((2, pairs), (3, triples)):
+        found = grams.toPandas()
+        a, b = found["a"].to_numpy(np.int64), found["b"].to_numpy(np.int64)
+        context, word = nodes[_place(keys, a)], last[_place(keys, b)]
+        order, size = np.lexsort((word, context)), len(nodes)
+        context, word = context[order], word[order]
+        pointers = np.searchsorted(context, np.arange(size + 1))
+        arrays[f"value{level}"] = _quantised(found["value"].to_numpy(np.float64)[order])
+        for name, values in (("pointers", pointers), ("children", _relative(context, word))):
+            arrays |= {f"{name}{level}.{k}": v for k, v in EliasFano.of(values).arrays.items()}
+        keys = _pair(a[order], b[order])
+        nodes = np.argsort(keys)
+        keys, last = keys[nodes], word[nodes]
+    return arrays
 
 
 def _relative(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -267,39 +324,49 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     (tokens seen in training), ``train_tokens``, ``base_score`` (log10
     probability under smoothed word counts) and ``score`` (under the model).
     """
-    table, totals, arrays = fit(docs.filter(train).select(text_col))
+    rest, totals, arrays = fit(docs.filter(train).select(text_col))
     name = ship(docs.sparkSession, arrays)
-    log_scale = float(arrays["scale"][0])
+    unseen = float(np.log10(SMOOTHING)) - totals["log_scale"]
 
     def run(batches):
         trie, part, row = _mapped_trie(name), TaskContext.get().partitionId() << 40, 0
         for batch in batches:
             for first, words, starts in _token_rows(batch.column(1)):
                 rows = len(starts) - 1
-                known = _place(trie.words, words)
-                plain = (np.where(known >= 0, trie.exact[np.maximum(known, 0)], 0.0)
-                         if len(trie.words) else np.zeros(len(words)))
-                rare = np.flatnonzero(known < 0)
-                ends = np.searchsorted(rare, starts)
-                full = trie.log10(words, starts) if len(trie.words) else plain
+                full, nodes = trie.look_up(words, starts)
+                rare = nodes[0] < 0
+                plain = np.full(len(words), unseen)
+                plain[~rare] = trie.exact[nodes[0][~rare]]
+                full[rare] += unseen
+                places, keys = [np.flatnonzero(rare)], [words[rare]]
+                for order in (2, 3):
+                    ends, a, b = _grams(words, starts, order)
+                    left = nodes[order - 1][ends] < 0
+                    places.append(ends[left])
+                    keys.append(_pair(a[left], b[left], order))
+                places, keys = np.concatenate(places), np.concatenate(keys)
+                order = np.argsort(places, kind="stable")
+                ends = np.searchsorted(places[order], starts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part + row + np.arange(rows)), batch.column(0).slice(first, rows),
-                     pa.array(np.diff(starts)), pa.array(np.add.reduceat(plain, starts[:-1])),
+                     pa.array(np.diff(starts)), pa.array(np.add.reduceat(~rare, starts[:-1], dtype=np.int64)),
+                     pa.array(np.add.reduceat(plain, starts[:-1])),
                      pa.array(np.add.reduceat(full, starts[:-1])),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[rare]))],
-                    names=["row", "id", "n_tokens", "plain", "full", "rare"])
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order]))],
+                    names=["row", "id", "n_tokens", "known", "plain", "full", "rare"])
                 row += rows
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = stored(docs.select(id_col, text_col).mapInArrow(
-        run, f"row long, id {kind}, n_tokens long, plain double, full double, rare array<long>"),
-        "scores")
-    counted = (rows.select("row", F.explode("rare").alias("key")).join(table, "key", "left")
-               .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - log_scale)
-                                   .alias("rest"), F.count("n").alias("found")))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return rows.join(counted, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        run, f"row long, id {kind}, n_tokens long, known long, plain double, full double, "
+             "rare array<long>"), "scores")
+    more = (rows.select("row", F.explode("rare").alias("key")).join(rest, "key").groupBy("row").agg(
+        F.count("plain").alias("more_known"), F.sum("plain").alias("more_plain"),
+        F.sum("value").alias("more_full")))
+
+    def total(name: str) -> Column:
+        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+    return rows.drop("rare").join(more, "row", "left").select(
+        F.col("id").alias(id_col), "n_tokens", total("known").alias("n_known"),
         F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("plain") + rest).alias("base_score"), (F.col("full") + rest).alias("score"))
+        total("plain").alias("base_score"), total("full").alias("score"))

@@ -252,3 +252,30 @@ def test_language_model(spark, docs, no_docs, rows, monkeypatch):
     for row in trie_lm.score(ruled, F.col("doc_id") >= 10).filter("doc_id < 10").collect():
         assert row["score"] > row["base_score"] / 4
     assert trie_lm.score(no_docs, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("entries", [1, 300, 1 << 21])
+def test_language_model_keeps_every_ngram(docs, rows, monkeypatch, entries):
+    monkeypatch.setattr(trie_lm, "MOST_ENTRIES", entries)
+    tokens = {r[0]: [w.lower() for w in words(r[1])] + [None] for r in rows}
+    counts, after = Counter(), Counter()
+    for i, found in tokens.items():
+        if i % 5:
+            counts.update(tuple(found[a:a + n]) for n in (1, 2, 3) for a in range(len(found) - n + 1))
+    after.update(gram[:-1] for gram in counts)
+    single = [n for gram, n in counts.items() if len(gram) == 1]
+    total, kinds = sum(single), len(single)
+
+    def likely(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.1) / (total + 0.1 * (kinds + 1))
+        lower, context = likely(gram[1:]), counts[gram[:-1]]
+        if not context:
+            return lower
+        return (max(counts[gram] - 0.75, 0) + 0.75 * after[gram[:-1]] * lower) / context
+
+    for row in trie_lm.score(docs, F.col("doc_id") % 5 != 0).collect():
+        found = tokens[row["doc_id"]]
+        score = sum(math.log10(likely(tuple(found[max(0, i - 2):i + 1]))) for i in range(len(found)))
+        assert math.isclose(row["score"], score, abs_tol=0.001 * len(found))
+
