@@ -18,6 +18,7 @@ from playmetrics.llm import (
     mixing,
     neighbours,
     ngram_join,
+    personal_data,
     quality,
     secrets,
     token_store,
@@ -133,3 +134,21 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = trie_lm.score(docs, train=fold(F.col("doc_id"), 10) != 0)
     return scored.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens",
                          "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the standard forms, and all spans."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def standard(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["by_rule"] & span["kind"].isin(*kinds))
+
+    return personal_data.find(docs, personal_data.fit(docs)).select(
+        "doc_id",
+        *(F.size(standard(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(joined(standard(*personal_data.KINDS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
