@@ -76,6 +76,20 @@ FILE_MANIFEST = T.StructType([
     T.StructField("required_columns", T.ArrayType(T.StringType())),
 ])
 
+# Lines of raw CSV files; line 1 of a file is its header.
+FILE_LINES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+# Listeners who asked to have their data removed.
+ERASURE_REQUESTS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()),
+])
+
 # Consumed-files log written by incremental runs.
 INGEST_LOG = T.StructType([
     T.StructField("path", T.StringType()),
@@ -115,4 +129,6 @@ INPUT_TABLES = {
     "file_manifest": FILE_MANIFEST,
     "ingest_log": INGEST_LOG,
     "served_items": SERVED_ITEMS,
+    "file_lines": FILE_LINES,
+    "erasure_requests": ERASURE_REQUESTS,
 }

@@ -16,6 +16,7 @@ nor repeats a file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from playmetrics import schemas
 from playmetrics.operators import enrich, kpis
 from playmetrics.operators.joins import sized_broadcast
 from playmetrics.sinks.parquet import ENRICHED_SCHEMA
+from playmetrics.sources.arrivals import arrivals, move_file
 from playmetrics.sources.csv import csv_batch_scan
 
 # Plays as staged per landing file: the text columns and the file they came from.
@@ -241,20 +243,26 @@ def ingest_and_archive(spark: SparkSession, landing_dir: str, archive_dir: str,
                        run_date=None, files_per_trigger: int = 1) -> None:
     """Ingest landed stream files once each, recompute touched days' KPIs, archive the files.
 
-    The stream lists the files as they land; each micro-batch reads its own.
-    It stores their enriched plays under ``{store_root}/enriched/batch_id=N/``
+    A file stream remembers paths and would never read a name again. Landed
+    files are therefore first moved to ``{store_root}/incoming`` under names of
+    their own (see ``sources.arrivals``), where the stream lists them; each
+    micro-batch reads its own. It stores their enriched plays under ``{store_root}/enriched/batch_id=N/``
     (a replayed batch rewrites its own folder), then recomputes the
     per-(date, genre) KPIs of the days it touched from everything stored so
     far and replaces those days in ``{store_root}/kpis``. ``readable_files``
     limits Parquet rows to files with a complete header; CSV files are judged
     by the header they have. When the stream has committed, every consumed
-    file, the last one included, moves to ``archive_dir``; files never read
-    stay put. A restart resumes from ``checkpoint``: no file is skipped or
-    read twice, and files an interrupted run left behind are archived.
+    file moves to ``archive_dir`` and keeps its own name, so none overwrites
+    another. A restart resumes from ``checkpoint``: no file is skipped or read
+    twice, and files an interrupted run left behind are archived.
     """
+    incoming = f"{store_root}/incoming"
+    _make_folder(spark, incoming)
+    for file in arrivals(spark, landing_dir):
+        move_file(spark, file.path, f"{incoming}/{file.name}")
     listing = (spark.readStream.format("binaryFile").schema(_LISTING)
                .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d")
-               .load(landing_dir).select("path"))
+               .option("recursiveFileLookup", True).load(incoming).select("path"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         paths = [row.path for row in batch.collect()]  # at most files_per_trigger
@@ -273,28 +281,17 @@ def ingest_and_archive(spark: SparkSession, landing_dir: str, archive_dir: str,
             touched = kpis.genre_kpis(kpis.kpi_rows_from_enriched(stored))
             (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("date").parquet(f"{store_root}/kpis"))
-        batch.write.mode("overwrite").parquet(f"{store_root}/consumed/batch_id={batch_id}")
 
     _run(listing.writeStream.foreachBatch(step), checkpoint)
-    _archive_consumed(spark, f"{store_root}/consumed", landing_dir, archive_dir)
-
-
-def _archive_consumed(spark: SparkSession, consumed: str, landing_dir: str, archive_dir: str) -> None:
-    """Move every consumed file that is still in the landing folder to the archive."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    landing = jvm.org.apache.hadoop.fs.Path(landing_dir)
-    fs = landing.getFileSystem(conf)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(consumed)):
-        return
-    files = spark.read.schema("path string").parquet(consumed).distinct()
-    for row in files.toLocalIterator():
-        source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.path.replace(" ", "%20")))
-        inside = source.toUri().getPath().removeprefix(landing.toUri().getPath()).lstrip("/")
-        target = jvm.org.apache.hadoop.fs.Path(f"{archive_dir}/{inside}")
-        if fs.exists(source):
-            fs.mkdirs(target.getParent())
-            if not fs.rename(source, target):
-                raise OSError(f"could not archive {row.path}")
+    root = urlsplit(incoming).path
+    for file in arrivals(spark, incoming):  # all of them are consumed now
+        name = unquote(urlsplit(file.path).path).removeprefix(root).lstrip("/")
+        move_file(spark, file.path, f"{archive_dir}/{name}")
+
+
+def _make_folder(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def closed_days(spark: SparkSession, table: str) -> DataFrame:

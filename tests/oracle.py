@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("listeners", "tracks", "plays", "landing_files", "file_manifest", "ingest_log",
-          "served_items")
+          "served_items", "erasure_requests")
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:

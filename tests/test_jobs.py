@@ -202,3 +202,13 @@ def test_a_replaced_dimension_is_measured_anew(spark, tmp_path):
     small = measured_bytes(spark.read.parquet(path))
     spark.range(9000).coalesce(1).write.mode("overwrite").parquet(path)
     assert measured_bytes(spark.read.parquet(path)) > 100 * small
+
+
+def test_ingest_query_without_new_files_is_empty(spark, root):
+    t = inputs(spark, root)
+    folder = run_folder(spark, "all_consumed")
+    for name in ("listeners", "tracks", "plays", "landing_files"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    t.landing_files.select("path", F.lit(1).cast("long").alias("run_id"), F.current_timestamp().alias(
+        "committed_at")).write.parquet(f"{folder}/ingest_log.parquet")
+    assert incremental.incremental_ingest_restart(spark, folder).isEmpty()

@@ -71,3 +71,18 @@ def test_ingest_archives_and_loses_nothing(spark, tmp_path):
     (landing / "c.csv").write_text(head + "1,t1,2024-06-25 11:00:00\n")
     assert run() == [("pop", 4, 2)]
     assert not list(landing.glob("*.csv")) and len(list(archive.glob("*.csv"))) == 4
+
+
+def test_a_reused_file_name_is_a_new_file(spark, tmp_path):
+    landing, archive = tmp_path / "in", tmp_path / "arch"
+    landing.mkdir()
+    dims = (spark.createDataFrame([], schemas.LISTENERS), spark.createDataFrame([], schemas.TRACKS))
+    store, checkpoint = run_folder(spark, "store"), run_folder(spark, "ckpt")
+    for count, hour in enumerate(("08", "09"), 1):
+        (landing / "streams1.csv").write_text(
+            f"user_id,track_id,listen_time\n1,t1,2024-06-25 {hour}:00:00\n")
+        os.utime(landing / "streams1.csv", (1_700_000_000 + count,) * 2)
+        structured.ingest_and_archive(spark, str(landing), str(archive), None, *dims, store,
+                                      checkpoint, fmt="csv")
+        assert [r.listen_count for r in spark.read.parquet(f"{store}/kpis").collect()] == [count]
+        assert len(list(archive.glob("streams1.*.csv"))) == count
