@@ -15,11 +15,12 @@ words within a size band therefore finds every pair that can link.
 2. Distinct sets that share a sketch word are gathered into families (a link
    to the smallest id under each word, then connected components), never into
    all their pairs.
-3. The members' shingles are read again and compared inside their family:
-   sets already connected are skipped, one-bit-per-shingle parity sketches
-   whose Hamming distance exceeds D drop out, and the rest is verified on the
-   sets themselves. Families beyond ``BLOCK_SHINGLES`` are cut into blocks by
-   set size, and each pair of blocks that can link is one task.
+3. Inside a family, one-bit-per-shingle parity sketches are compared first:
+   pairs whose Hamming distance exceeds D cannot link. Only sets with a partner
+   left are read again and verified; sets already connected are skipped.
+   Families beyond ``BLOCK_SHINGLES`` are cut into blocks by set size. Each
+   pair of blocks is one task, which gets only the sets whose size lets them
+   link with one of the other block.
 
 Defined results: a null or empty text, or one without words, has size 0 and
 links with nothing; rows with a null id are sized but take no part in links;
@@ -124,7 +125,7 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _sketches(docs: DataFrame, words: int, bands: SizeBands) -> DataFrame:
-    """One row per document: id, set size, a 128-bit fingerprint of the set, sketch words."""
+    """One row per document: id, set size, a 128-bit fingerprint of the set, both sketches."""
     def run(batches):
         for batch in batches:
             for first, sets in _rows_of_sets(batch.column(1), words):
@@ -134,9 +135,11 @@ def _sketches(docs: DataFrame, words: int, bands: SizeBands) -> DataFrame:
                     [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets],
                                                                        pa.int64()),
                      pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-                     _lists([sketch(s, bands) for s in sets])],
-                    names=["id", "size", "print1", "print2", "words"])
-    return docs.mapInArrow(run, "id long, size long, print1 long, print2 long, words array<long>")
+                     _lists([sketch(s, bands) for s in sets]),
+                     pa.array([_parity(s).tobytes() for s in sets], pa.binary())],
+                    names=["id", "size", "print1", "print2", "words", "parity"])
+    return docs.mapInArrow(
+        run, "id long, size long, print1 long, print2 long, words array<long>, parity binary")
 
 
 def _with_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -190,20 +193,51 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray,
     return out
 
 
-def _links_in_families(members: DataFrame, bands: SizeBands) -> DataFrame:
-    """Verified links between sets of one family; ``members``: id, family, block, blocks, found."""
+_TASK = ["family", "low", "high"]
+
+
+def _possible_partners(members: DataFrame, bands: SizeBands) -> DataFrame:
+    """The sets that may link with another one of a task, judged by size and parity sketch.
+
+    ``members``: id, family, block, others, size, parity. ``others`` lists the
+    blocks, its own among them, where a set may have partners. The task of two
+    blocks is keyed by (smaller, larger).
+    """
     def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["size", "id"])
+        sizes, side = frame["size"].to_numpy(), frame["block"].to_numpy()
+        bits = np.frombuffer(b"".join(frame["parity"]), dtype=np.uint64).reshape(len(frame), -1)
+        partner = np.zeros(len(frame), dtype=bool)
+        for i in range(len(frame)):
+            end = int(np.searchsorted(sizes, bands.largest_partner(int(sizes[i])), side="right"))
+            near = np.arange(i + 1, end)
+            if key[1] != key[2]:
+                near = near[side[near] != side[i]]
+            if partner[i]:  # only sets without a partner have anything left to learn
+                near = near[~partner[near]]
+            apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = near[apart <= bands.most_differing(sizes[near], int(sizes[i]))]
+            partner[near] = True
+            partner[i] |= len(near) > 0
+        return frame.loc[partner, ["id", *_TASK, "block"]]
+
+    tasks = members.withColumn("other", F.explode("others")).select(
+        "id", "family", F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"), "block", "size", "parity")
+    return tasks.groupBy(*_TASK).applyInPandas(
+        run, "id long, family long, low int, high int, block int")
+
+
+def _links_in_families(members: DataFrame, bands: SizeBands) -> DataFrame:
+    """Verified links between the sets of each task; ``members``: id, family, low, high, block, found."""
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(x, dtype=np.int64).view(np.uint64) for x in frame["found"]]
         order = np.lexsort((frame["id"], [len(s) for s in sets]))
         side = frame["block"].to_numpy()[order]
         pairs = linked(frame["id"].to_numpy()[order], [sets[i] for i in order], side, bands)
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
-    # Block i meets every block j; the pair's task is keyed by (smaller, larger).
-    tasks = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return (tasks.withColumn("low", F.least("block", "other"))
-            .withColumn("high", F.greatest("block", "other"))
-            .groupBy("family", "low", "high").applyInPandas(run, "a long, b long"))
+    return members.groupBy(*_TASK).applyInPandas(run, "a long, b long")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -223,7 +257,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     copies = stored(rows.filter("size > 0 and id is not null").select("id", *same)
                     .join(distinct.withColumnRenamed("id", "first"), same)
                     .filter("id > first").select("id", "first"), "copies")
-    singles = rows.filter("size > 0 and id is not null").select("id", "size", "words").join(
+    singles = rows.filter("size > 0 and id is not null").select("id", "size", "words", "parity").join(
         broadcast_if_small(copies.select("id").distinct(), 16), "id", "left_anti")
 
     entries = singles.select("id", F.explode("words").alias("word"))
@@ -236,14 +270,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     shared = entries.select("id", F.first("id").over(under_word).alias("least")).filter("id > least")
     families = connected_components(shared).toDF("id", "family")
 
-    by_size = Window.partitionBy("family").orderBy("size", "id")
-    placed = (families.join(singles.select("id", "size").distinct(), "id")
-              .withColumn("block", F.floor((F.sum("size").over(by_size) - 1) / BLOCK_SHINGLES)
-                          .cast("int"))
-              .withColumn("blocks", F.max("block").over(Window.partitionBy("family")) + 1))
-    members = stored(placed.select("id", "family", "block", "blocks"), "families")
-    found = _with_sets(texts.join(broadcast_if_small(members, 32), "id")
-                       .select("id", "family", "block", "blocks", "text"), words)
+    placed = _in_blocks(families.join(singles.select("id", "size").distinct(), "id"), percent)
+    members = stored(_possible_partners(placed.join(
+        singles.select("id", "parity").dropDuplicates(["id"]), "id"), bands), "members")
+    found = _with_sets(texts.join(broadcast_if_small(members, 48), "id")
+                       .select("id", *_TASK, "block", "text"), words)
     links = _links_in_families(found, bands)
     groups = connected_components(links.union(copies.select("id", "first"))).toDF("id", "component")
 
@@ -252,6 +283,31 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
                     F.coalesce("component", "id").alias("component_id")))
 
 
+def _in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Cut families into blocks by set size and find the blocks where each set may have partners.
+
+    ``members``: id, family, size. Only the number of sets of each size is
+    summed up in order; sets of one size are spread by a hash of their id.
+    """
+    by_size = Window.partitionBy("family").orderBy("size")
+    sizes = members.groupBy("family", "size").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.sum(F.col("size") * F.col("n")).over(by_size) - F.col("size") * F.col("n"))
+    at = F.col("before") + F.col("size") * F.pmod(F.xxhash64("id"), F.col("n"))
+    placed = stored(members.join(sizes, ["family", "size"]).select(
+        "id", "family", "size", F.floor(at / BLOCK_SHINGLES).cast("int").alias("block")), "blocks")
+    blocks = placed.groupBy("family", "block").agg(
+        F.min("size").alias("low"), F.max("size").alias("high")).groupBy("family").agg(
+            F.collect_list(F.struct("block", "low", "high")).alias("blocks"))
+
+    def may_link(other):
+        # Linked sets differ in size at most as far as the threshold allows.
+        smaller, larger = F.least("size", other["high"]), F.greatest("size", other["low"])
+        return (other["block"] == F.col("block")) | (larger * percent <= smaller * 100)
+    return placed.join(broadcast_if_small(blocks, 64), "family").select(
+        "id", "family", "block", "size", F.transform(F.filter("blocks", may_link), lambda b: b["block"])
+        .alias("others"))
+
+
 def _bands_with_sparse_sets(singles: DataFrame, bands: SizeBands) -> list[int]:
     """Bands in which a set carries the mark of too few filled parts (one entry per band)."""
     marks = {int(sparse_mark(b).view(np.int64)[0]): b for b in range(1, len(bands.edges) - 1)}

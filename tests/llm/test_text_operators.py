@@ -208,8 +208,10 @@ def _plain_groups(rows, size, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("block", [ngram_join.BLOCK_SHINGLES, 400])
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (2, 60)])
-def test_near_copies_lose_no_link(spark, no_docs, size, percent):
+def test_near_copies_lose_no_link(spark, no_docs, monkeypatch, size, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)  # 400: families of many blocks
     rng, rows = random.Random(size), []
     for i in range(160):  # made-up texts and edited copies of them
         found = (rng.choice(rows)[1].split() if rows and rng.random() < 0.6 else
