@@ -29,6 +29,8 @@ from playmetrics.llm.ragged import Ragged, WordStore
 from playmetrics.llm.words import row_chunks, utf8
 
 LONGEST_ROW = 128
+# Bytes of text encoded at once; bounds the matrices of new pieces.
+TEXT_AT_ONCE = 1 << 19
 # Pieces: contractions, letters, digits, other marks (each with one space before), white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
                  r"""\s+(?!\S)|\s+""")
@@ -231,7 +233,7 @@ def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text",
         codec = _codec(*shared.value)
         for batch in batches:
             text = batch.column(at_text).fill_null("")
-            for first, last in row_chunks(utf8(text)[1]):
+            for first, last in row_chunks(utf8(text)[1], TEXT_AT_ONCE):
                 found = codec.encode(text.slice(first, last - first).to_pylist())
                 ends = np.concatenate([[0], np.cumsum(found.lengths)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.flat))
