@@ -8,6 +8,9 @@ Examples (``spark-submit`` accepts the same arguments after the module path)::
         --store /data/store/v41 --new-store /data/store/v42 --rejects /data/rejects/2024-07-01
     python -m playmetrics ingest --root /data/tables --store /data/incremental \\
         --landing-root /data --archive-root /data
+    python -m playmetrics deliver --root /data/tables --landing /data/landing/streams \\
+        --archive /data/archived_data/streams --store /data/plays
+    python -m playmetrics audit --root /data/tables --to /data/reports/audit
     python -m playmetrics report top_genres --root /data/tables --to /data/reports/top_genres
 
 The session's checkpoint folder (``spark.checkpoint.dir``) must name shared
@@ -21,14 +24,16 @@ import logging
 import sys
 
 from playmetrics import schemas
-from playmetrics.plans import analytics_reports, jobs, kpi_reports, quality_reports
+from playmetrics.operators import files
+from playmetrics.plans import analytics_reports, deliveries, jobs, kpi_reports, quality_reports
 from playmetrics.plans import serving_reports
 from playmetrics.plans.common import inputs
 from playmetrics.session import build_session, checkpoint_root
+from playmetrics.sinks.play_store import PlayStore
 from playmetrics.streaming import incremental
 
 REPORT_MODULES = (kpi_reports, quality_reports, serving_reports, analytics_reports, jobs,
-                  incremental)
+                  deliveries, incremental)
 
 
 def _report(name: str):
@@ -76,6 +81,17 @@ def main(argv: list[str] | None = None) -> int:
                              "consumed files move there after the run commits")
     ingest.add_argument("--archive-root", default=None)
 
+    deliver = sub.add_parser("deliver", help="load the raw CSV files that have landed, then archive them")
+    deliver.add_argument("--root", required=True, help="folder with the listener and track tables")
+    deliver.add_argument("--landing", required=True, help="folder of landed stream files")
+    deliver.add_argument("--archive", required=True)
+    deliver.add_argument("--store", required=True, help="folder of the stored plays and KPIs")
+    deliver.add_argument("--run-date", default=None)
+
+    audit = sub.add_parser("audit", help="write all problems of the expected files, then fail if any")
+    audit.add_argument("--root", required=True)
+    audit.add_argument("--to", required=True)
+
     report = sub.add_parser("report", help="run one report and write it as Parquet")
     report.add_argument("name")
     report.add_argument("--root", required=True)
@@ -114,6 +130,17 @@ def main(argv: list[str] | None = None) -> int:
             moved = incremental.move_to_archive(spark, plan, args.landing_root,
                                                 args.archive_root)
             logging.getLogger("playmetrics").info("archived %d files", moved)
+    elif args.command == "deliver":
+        t = inputs(spark, args.root)
+        deliveries.deliver(PlayStore(spark, args.store), args.landing, args.archive, t.listeners,
+                           t.tracks, args.run_date)
+    elif args.command == "audit":
+        t = inputs(spark, args.root)
+        missing = files.manifest_audit(t.file_manifest, t.landing_files)
+        headers = files.header_audit(t.file_manifest, t.landing_files)
+        missing.write.mode("overwrite").parquet(f"{args.to}/files")
+        headers.write.mode("overwrite").parquet(f"{args.to}/headers")
+        files.fail_on_rows(missing.unionByName(headers, allowMissingColumns=True), "input files not ready")
     else:
         _report(args.name)(spark, args.root).write.mode("overwrite").parquet(args.to)
     return 0
