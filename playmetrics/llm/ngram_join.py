@@ -43,6 +43,8 @@ from playmetrics.llm.words import hash_words, mix, row_chunks, shingles, utf8
 
 # Shingles held by one block of a family (8 bytes each, twice per task).
 BLOCK_SHINGLES = 4_000_000
+# Sets held by one block: every two of a task may have to be compared.
+BLOCK_SETS = 8192
 # Sets up to this size are sketched by their smallest shingles instead of by parts.
 SMALL_SET = 64
 _PARITY_BITS = 2048
@@ -224,7 +226,9 @@ def _possible_partners(members: DataFrame, bands: SizeBands) -> DataFrame:
     tasks = members.withColumn("other", F.explode("others")).select(
         "id", "family", F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"), "block", "size", "parity")
-    return tasks.groupBy(*_TASK).applyInPandas(
+    # A set number of partitions: the rows are few bytes, but comparing them is the work.
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks.repartition(parts, *_TASK).groupBy(*_TASK).applyInPandas(
         run, "id long, family long, low int, high int, block int")
 
 
@@ -290,9 +294,10 @@ def _in_blocks(members: DataFrame, percent: int) -> DataFrame:
     summed up in order; sets of one size are spread by a hash of their id.
     """
     by_size = Window.partitionBy("family").orderBy("size")
+    room = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
     sizes = members.groupBy("family", "size").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "before", F.sum(F.col("size") * F.col("n")).over(by_size) - F.col("size") * F.col("n"))
-    at = F.col("before") + F.col("size") * F.pmod(F.xxhash64("id"), F.col("n"))
+        "before", F.sum(room * F.col("n")).over(by_size) - room * F.col("n"))
+    at = F.col("before") + room * F.pmod(F.xxhash64("id"), F.col("n"))
     placed = stored(members.join(sizes, ["family", "size"]).select(
         "id", "family", "size", F.floor(at / BLOCK_SHINGLES).cast("int").alias("block")), "blocks")
     blocks = placed.groupBy("family", "block").agg(
