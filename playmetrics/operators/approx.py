@@ -2,20 +2,28 @@
 
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
 merge across partitions with fixed memory per group; quantiles use Spark's
-mergeable percentile sketch. Heavy hitters are found with a grouped count,
-which Spark combines partially on the map side, so the memory per task stays
-bounded by its share of (day, track) groups and the result is exact.
+mergeable percentile sketch. Heavy hitters come from a frequent-items sketch
+per day, whose size does not depend on how many tracks are played. Samples are
+drawn by hashing each row's place in its file, so they do not depend on how the
+rows are split into tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.operators.joins import sized_broadcast
+from playmetrics.operators.kpis import listener_weights
+
 # Relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
 # Accuracy of the percentile sketch: rank error at most 1 / accuracy of the values.
 QUANTILE_ACCURACY = 10_000
+# Tracks that a day's frequent-items sketch keeps; its counts err by far less than 0.5% of the day.
+SKETCH_ITEMS = 8192
+# Steps into which the hash of a row divides the chance of being sampled.
+_CHANCES = 1 << 30
 
 
 def approx_unique_listeners(rows: DataFrame) -> DataFrame:
@@ -33,13 +41,18 @@ def approx_distinct_tracks(clean: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_tracks(clean: DataFrame, min_share: float = 0.02) -> DataFrame:
-    """Tracks holding at least ``min_share`` of their day's plays, with their plays."""
-    per_track = (clean.groupBy(F.to_date("listen_time").alias("date"), "track_id")
-                 .agg(F.count(F.lit(1)).alias("est_plays")))
-    day_plays = F.sum("est_plays").over(Window.partitionBy("date"))
-    return (per_track.withColumn("day_plays", day_plays)
-            .where(F.col("est_plays") >= F.lit(min_share) * F.col("day_plays"))
-            .select("date", "track_id", "est_plays"))
+    """Tracks holding at least ``min_share`` of their day's plays, with their estimated plays.
+
+    A quarter of the share is left for the sketch's error: every track at the
+    share is found, and none below half of it.
+    """
+    most = int(2 / min_share)
+    top = F.expr(f"approx_top_k(track_id, {most}, {SKETCH_ITEMS})")
+    days = (clean.groupBy(F.to_date("listen_time").alias("date"))
+            .agg(F.count(F.lit(1)).alias("day_plays"), top.alias("top")))
+    return (days.select("date", "day_plays", F.explode("top").alias("found"))
+            .where(F.col("found.count") >= F.lit(0.75 * min_share) * F.col("day_plays"))
+            .select("date", F.col("found.item").alias("track_id"), F.col("found.count").alias("est_plays")))
 
 
 def listening_quantiles(user_time: DataFrame) -> DataFrame:
@@ -52,11 +65,22 @@ def listening_quantiles(user_time: DataFrame) -> DataFrame:
                     F.col("q")[1].alias("p90")))
 
 
-def sampled_genre_counts(enriched: DataFrame, fraction: float = 0.01, seed: int = 7
-                         ) -> DataFrame:
-    """Plays per (date, genre) estimated from a Bernoulli sample of enriched rows."""
-    sample = enriched.select("listen_date", "track_genre").sample(False, fraction, seed)
-    return (sample.groupBy(F.col("listen_date").alias("date"), "track_genre")
-            .agg(F.count(F.lit(1)).alias("sampled_rows"))
+def sampled_genre_counts(clean: DataFrame, listeners: DataFrame, tracks: DataFrame,
+                         fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Plays per (date, genre) estimated from a Bernoulli sample of enriched rows.
+
+    ``clean.place`` tells plays apart. A play stands for one enriched row per
+    matching listener and song row, and each of these is drawn on its own. The
+    same seed and places give the same sample.
+    """
+    songs = tracks.groupBy("track_id", "track_genre").agg(F.count(F.lit(1)).alias("song_rows"))
+    rows = (clean.join(sized_broadcast(listener_weights(listeners)), "user_id", "left")
+            .join(sized_broadcast(songs), "track_id", "left"))
+    copies = F.coalesce("listener_rows", F.lit(1)) * F.coalesce("song_rows", F.lit(1))
+    drawn = F.size(F.filter(F.sequence(F.lit(1).cast("bigint"), copies), lambda copy: F.pmod(
+        F.xxhash64(F.lit(seed), "place", "track_genre", copy), F.lit(_CHANCES)) < int(fraction * _CHANCES)))
+    return (rows.select(F.to_date("listen_time").alias("date"), "track_genre", drawn.alias("drawn"))
+            .where("drawn > 0").groupBy("date", "track_genre")
+            .agg(F.sum("drawn").alias("sampled_rows"))
             .withColumn("est_listen_count",
                         F.round(F.col("sampled_rows") / F.lit(fraction)).cast("bigint")))

@@ -10,6 +10,7 @@ the daily job has always counted it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,16 @@ from playmetrics.functions.parsing import (
 from playmetrics.operators.joins import join_dimension, sized_broadcast
 
 
-def parse_plays(plays: DataFrame) -> DataFrame:
-    """Play rows with user_id as bigint and listen_time as timestamp (NULL when unreadable)."""
+def parse_plays(plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Play rows with user_id as bigint and listen_time as timestamp (NULL when unreadable).
+
+    Further columns named in ``keep`` stay.
+    """
     return plays.select(
         F.col("track_id"),
         parse_user_id("user_id").alias("user_id"),
         parse_listen_time("listen_time").alias("listen_time"),
-        F.col("source_file"))
+        F.col("source_file"), *keep)
 
 
 def plays_of_files(plays: DataFrame, files: DataFrame) -> DataFrame:
@@ -44,9 +48,9 @@ def drop_incomplete(parsed: DataFrame) -> DataFrame:
     return parsed.dropna(subset=["user_id", "track_id", "listen_time"])
 
 
-def clean_plays(plays: DataFrame, files: DataFrame) -> DataFrame:
+def clean_plays(plays: DataFrame, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parsed, complete plays of the given files (each play once, repeats kept)."""
-    return drop_incomplete(parse_plays(plays_of_files(plays, files)))
+    return drop_incomplete(parse_plays(plays_of_files(plays, files), keep))
 
 
 def run_date_column(run_date: dt.date | str | None) -> Column:

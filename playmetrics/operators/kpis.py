@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.parsing import duration_ms_value
 from playmetrics.operators.joins import sized_broadcast
+from playmetrics.operators.ranking import numbered
 
 TOP_GENRES = 5
 TOP_SONGS = 3
@@ -136,20 +137,20 @@ def song_listen_count(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Plays per song within each day and genre, ranked within the day and genre."""
     counts = (rows.groupBy(*by, "date", "track_genre", "track_id", "track_name")
               .agg(F.sum("weight").alias("song_listen_count")))
-    return counts.withColumn("song_rank", F.row_number().over(_song_order(by)))
+    # All tracks unknown to the catalog share the NULL genre, so a group can be very large.
+    return numbered(counts, [*by, "date", "track_genre"], _song_order(), "song_rank")
 
 
-def _song_order(by: Sequence[str]) -> Window:
-    return (Window.partitionBy(*by, "date", "track_genre")
-            .orderBy(F.desc("song_listen_count"), F.asc("track_id"),
-                     F.asc_nulls_last("track_name")))
+def _song_order() -> list[Column]:
+    return [F.desc("song_listen_count"), F.asc("track_id"), F.asc_nulls_last("track_name")]
 
 
 def top_songs(rows: DataFrame, k: int = TOP_SONGS, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most played songs of each genre on each day."""
     counts = (rows.groupBy(*by, "date", "track_genre", "track_id", "track_name")
               .agg(F.sum("weight").alias("song_listen_count")))
-    ranked = counts.withColumn("song_rank", F.row_number().over(_song_order(by)))
+    ranked = counts.withColumn("song_rank", F.row_number().over(
+        Window.partitionBy(*by, "date", "track_genre").orderBy(*_song_order())))
     return (ranked.where(F.col("song_rank") <= k)
             .select(*by, "date", "track_genre", "track_id", "track_name", "song_listen_count",
                     "song_rank", F.lit("top_songs").alias("metric_type")))

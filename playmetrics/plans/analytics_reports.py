@@ -9,10 +9,12 @@ against the exact counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmetrics.operators import (
     analytics,
     approx,
+    enrich,
     forecast,
     genre_model,
     kpis,
@@ -23,6 +25,7 @@ from playmetrics.operators.joins import sized_broadcast
 from playmetrics.plans.common import (
     CLEAN_PLAYS_CTES,
     ENRICHED_PLAYS_CTES,
+    accepted,
     clean,
     enriched,
     inputs,
@@ -350,7 +353,11 @@ def approx_listening_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_genre_estimates(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Plays per day and genre estimated from a one-percent sample of enriched plays."""
-    return approx.sampled_genre_counts(enriched(inputs(spark, root)), 0.01, seed)
+    t = inputs(spark, root)
+    placed = t.table("plays").select("*", F.xxhash64("_metadata.file_name", "_metadata.row_index")
+                                     .alias("place"))
+    return approx.sampled_genre_counts(enrich.clean_plays(placed, accepted(t), ["place"]), t.listeners,
+                                       t.tracks, 0.01, seed)
 
 
 def genre_from_audio_classifier(spark: SparkSession, root: str) -> DataFrame:
