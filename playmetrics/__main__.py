@@ -29,6 +29,7 @@ from playmetrics.plans import analytics_reports, deliveries, jobs, kpi_reports,
 from playmetrics.plans import serving_reports
 from playmetrics.plans.common import inputs
 from playmetrics.session import build_session, checkpoint_root
+from playmetrics.sinks.item_store import ItemStore
 from playmetrics.sinks.play_store import PlayStore
 from playmetrics.streaming import incremental
 
@@ -86,6 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     deliver.add_argument("--landing", required=True, help="folder of landed stream files")
     deliver.add_argument("--archive", required=True)
     deliver.add_argument("--store", required=True, help="folder of the stored plays and KPIs")
+    deliver.add_argument("--items", default=None, help="folder of the serving store to update")
     deliver.add_argument("--run-date", default=None)
 
     audit = sub.add_parser("audit", help="write all problems of the expected files, then fail if any")
@@ -133,7 +135,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "deliver":
         t = inputs(spark, args.root)
         deliveries.deliver(PlayStore(spark, args.store), args.landing, args.archive, t.listeners,
-                           t.tracks, args.run_date)
+                           t.tracks, args.run_date, ItemStore(spark, args.items) if args.items else None)
     elif args.command == "audit":
         t = inputs(spark, args.root)
         missing = files.manifest_audit(t.file_manifest, t.landing_files)
