@@ -74,13 +74,11 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Rows (id, vector) that can be compared: finite, not zero, of the most common length."""
+    """Rows (id, vector) that can be compared: finite and not zero."""
     vector = F.col(vector_col)
     bad = F.exists(vector, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).filter(
+    return vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).filter(
         F.col(id_col).isNotNull() & vector.isNotNull() & ~bad & F.exists(vector, lambda v: v != 0))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (length["n"] if length else 0))
 
 
 def _ordered(distinct: DataFrame, seed: int) -> DataFrame:
@@ -167,8 +165,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
 
     ``is_query`` is a condition on the column ``id``. Returns query_id, rank
     (from 1), ``id_col`` and score, nearest first, ties to the smaller id.
+    Vectors are compared with those of their own length, one length after the
+    other.
     """
     rows = _usable(vectors, id_col, vector_col)
+    found = vectors.sparkSession.createDataFrame(
+        [], f"query_id long, rank int, {id_col} long, score double")
+    for row in rows.filter(is_query).select(F.size("vector").alias("n")).distinct().orderBy("n").collect():
+        found = found.unionByName(_nearest(rows.filter(F.size("vector") == row["n"]), is_query, k, id_col, seed))
+    return found
+
+
+def _nearest(rows: DataFrame, is_query: Column, k: int, id_col: str, seed: int) -> DataFrame:
+    """``nearest`` among usable vectors of one length, at least one of them a query."""
     copies = Window.partitionBy("vector")
     numbered = rows.withColumn("n", F.row_number().over(copies.orderBy("id")))
     # The k + 1 smallest ids of equal vectors can all be neighbours; the first stands for them.
@@ -177,10 +186,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     asked = stored(rows.filter(is_query).withColumnRenamed("id", "query_id").join(
         distinct, "vector").select("query_id", "id"), "queries")
     queries = distinct.join(asked.select("id").distinct(), "id", "left_semi")
-    if queries.limit(1).count() == 0:
-        return vectors.sparkSession.createDataFrame(
-            [], f"query_id long, rank int, {id_col} long, score double")
-
     places = stored(_ordered(distinct, seed), "places")
     window = _calibrated_window(distinct, queries, places, k)
     indexed = places.join(distinct, "id").withColumn("bucket", F.floor(F.col("place") / BUCKET))

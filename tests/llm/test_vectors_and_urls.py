@@ -49,6 +49,31 @@ def test_rules_and_names(spark):
     assert urls.segment("redfoxzq", {"red": -2.0, "fox": -2.0, "re": -4.0}) == ["red", "fox", "zq"]
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)] + [(i, [1.0, 0.0, i / 10]) for i in range(50, 53)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                               F.col("id") % 50 == 0, k=2).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [
+        (0, 1, 1), (0, 2, 2), (50, 1, 51), (50, 2, 52)]
+
+
+def test_names_decide_where_no_rule_does(spark):
+    rng = np.random.default_rng(8)
+    good, bad = ["garden", "recipe", "museum", "library"], ["casino", "bonus", "jackpot", "poker"]
+    pages = [(f"http://{''.join(rng.permutation(words)[:2])}{i}.{rule}/", " ".join(words))
+             for i in range(60) for words, rule in ((good, "com"), (bad, "net"))]
+    asked = {"http://libraryrecipe.info/": "allow", "http://museum-garden.info/": "allow",
+             "http://pokerjackpot.info/": "block", "http://www.bonuscasino.info/x": "block"}
+    frame = spark.createDataFrame(pages + [(url, None) for url in asked], "url string, html string")
+    out = urls.judge(frame.withColumn("page_id", F.monotonically_increasing_id()), {"com/": "allow", "net/": "block"})
+    both = frame.withColumn("host", urls.host_of(F.col("url"))).join(out, "host").collect()
+    assert {r["url"]: r["verdict"] for r in both if r["url"] in asked} == asked
+    split = {r["host"]: r["host_words"] for r in urls.split_hosts(
+        frame.select(F.lit("zq.pokerlibrary.io").alias("host")), frame).collect()}
+    assert split == {"zq.pokerlibrary.io": ["io", "library", "poker", "zq"]}
+    assert urls.judge(frame.limit(0).withColumn("page_id", F.lit(1)), {"com/": "allow"}).count() == 0
+
+
 def test_pipeline_stages(spark, docs, no_docs, tmp_path):
     for frame in (docs, no_docs):
         rows = frame
