@@ -25,6 +25,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,17 +93,18 @@ def solve_tilt(sizes: np.ndarray, counts: np.ndarray, target: float, max_repeats
     return tilt
 
 
-def _round_to_copies(frame: pd.DataFrame) -> pd.DataFrame:
+def _round_to_copies(rows: pa.Table) -> pa.Table:
     """Whole copies for one group of a source's documents, by error diffusion."""
-    frame = frame.sort_values(["size", "id"], ascending=False, kind="stable")
+    rows = rows.take(pc.sort_indices(rows, [("size", "descending"), ("id", "descending")]))
     owed, copies = 0.0, []
-    for size, rate in zip(frame["size"], frame["rate"]):
+    for size, rate in zip(rows["size"].to_pylist(), rows["rate"].to_pylist()):
         owed += size * rate
         low = math.floor(rate)
         take = min(max(round(owed / size), low), math.ceil(rate)) if size else 1
         owed -= take * size
         copies.append(take)
-    return frame.assign(copies=copies)[["id", "size", "source_size", "target", "copies"]]
+    return rows.select(["id", "size", "source_size", "target"]).append_column(
+        "copies", pa.array(copies, pa.int64()))
 
 
 def mixed_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float = 1.5,
@@ -143,7 +146,7 @@ def mixed_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget
                        F.col("source").eqNullSafe(F.col("of")))
             .select("id", "source", "size", "source_size", "target", rate.alias("rate"),
                     group.alias("part"))
-            .groupBy("source", "part").applyInPandas(
+            .groupBy("source", "part").applyInArrow(
                 _round_to_copies, f"id {docs.schema[id_col].dataType.simpleString()}, size long, "
                                   "source_size long, target double, copies long")
             .withColumnRenamed("id", id_col))
