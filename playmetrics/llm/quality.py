@@ -29,6 +29,11 @@ BOILERPLATE = (
     "cookie policy", "accept cookies", "enable javascript", "click here", "sign up for our",
     "subscribe to our newsletter", "lorem ipsum", "powered by",
 )
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\x{20000}-\x{3FFFF}]")
+# Marks that end a sentence, with closing quotes and brackets.
+SENTENCE_ENDS = ".!?:;…\"'”)。！？：；」』）．｡"
 _SEQUENCE = 3
 
 
@@ -46,11 +51,14 @@ def words_of(text: Column) -> Column:
 
 def good_line(line: Column) -> Column:
     """Whether a line reads as text: punctuation, navigation, shouting and boilerplate rules."""
-    words = _count_of(F.btrim(line, F.lit(WHITE)), WHITE) + 1
+    spaced = _count_of(F.btrim(line, F.lit(WHITE)), WHITE) + 1
+    # Two characters count as a word where no spaces part them; only such lines have so long "words".
+    words = F.when(F.length(line) > 8 * spaced, F.greatest(
+        spaced, (F.regexp_count(line, F.lit(UNSPACED)) / 2).cast("int"))).otherwise(spaced)
     lower = F.lower(line)
     marked = _count_of(line, LINE_MARKS) * 3 > words
     shouted = (words >= 5) & (F.upper(line) == line) & (lower != line)
-    menu = (words < 3) & ~line.rlike(r"[.!?:;…\"'”)][\x20\x09-\x0D]*$")
+    menu = (words < 3) & ~line.rlike(rf"[{SENTENCE_ENDS}][\x20\x09-\x0D]*$")
     boilerplate = F.lit(False)
     for phrase in BOILERPLATE:
         boilerplate = boilerplate | F.contains(lower, F.lit(phrase))

@@ -48,6 +48,13 @@ def test_mix_reaches_its_targets(docs, no_docs, rows):
     assert mixing.mixed_copies(no_docs).count() == 0
 
 
+def test_mix_keeps_large_ids_beside_a_null_one(spark):
+    ids = [None, *(2**60 + i for i in range(50))]
+    docs = spark.createDataFrame([(i, "one two " * (n % 7), "a") for n, i in enumerate(ids)],
+                                 "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in mixing.mixed_copies(docs).collect()} == set(ids)
+
+
 def test_targets_share_the_excess(spark):
     sources = spark.createDataFrame([("a", 1, 100), ("b", 1, 1000), ("c", 1, 1000), (None, 1, 10)],
                                     "source string, docs long, source_size long")
@@ -127,6 +134,19 @@ def test_quality_drops_menus_and_keeps_prose(spark):
     assert kept[1] == (True, prose) and not kept[2][0] and kept[3] == (True, prose)
 
 
+def test_quality_judges_unspaced_scripts_by_characters(spark):
+    rng = random.Random(2)
+    ends = ["。", "！", "？", ""]  # made-up sentences; some lines break before their end
+
+    def line(size):
+        return "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(size))
+    prose = "\n".join(line(18) + ends[i % 4] for i in range(60))
+    menu = "\n".join(line(2) for _ in range(60))
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(
+        [(1, prose), (2, menu)], "doc_id long, text string")).collect()}
+    assert kept == {1: True, 2: False}
+
+
 def test_addressable_codes_give_any_token():
     values = np.random.default_rng(0).integers(0, 70_000, 5000)
     codes = token_store.AddressableCodes.of(values)
