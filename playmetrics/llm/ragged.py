@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from itertools import chain, compress, count, islice
 
 import numpy as np
 
@@ -38,26 +40,42 @@ class Ragged:
 class WordStore:
     """Token ids of words, encoded once and looked up from then on.
 
-    ``encode`` turns a list of new words into one row of ids each. The store
-    starts afresh when it holds more than ``REMEMBERED`` words.
+    ``encode`` turns a list of new words into one row of ids each. A store of
+    more than ``remembered`` words keeps the half that was looked up most.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Ragged]):
-        self._encode = encode
-        self._forget()
+    def __init__(self, encode: Callable[[list[str]], Ragged], remembered: int = REMEMBERED):
+        self._encode, self._remembered = encode, remembered
+        self.rows = Ragged(np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64))
+        self._uses = np.zeros(0, dtype=np.int64)
+        self._number([])
+
+    def _number(self, words: Iterable[str]) -> None:
+        """Number the words; from then on, looking up a new word gives it the next number."""
+        self._places = defaultdict(None, zip(words, count()))
+        self._places.default_factory = self._places.__len__
 
     def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self.rows = Ragged(np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64))
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:self._remembered // 2])
+        held = np.zeros(len(self._uses), dtype=bool)
+        held[kept] = True
+        self._number(list(compress(self._places, held)))
+        self.rows = self.rows.take(kept)
+        # Older uses count half, so that words which are no longer used make room.
+        self._uses = self._uses[kept] // 2
 
     def places(self, rows: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Where ``self.rows`` has each word of all rows, and how many words each row has."""
-        if len(self._places) > REMEMBERED:
+        if len(self._places) > self._remembered:
             self._forget()
-        new = list(set().union(*rows).difference(self._places))
-        self._places.update(zip(new, range(len(self._places), len(self._places) + len(new))))
+        counts = np.array([len(words) for words in rows], dtype=np.int64)
+        known = len(self._places)
+        at = np.fromiter(map(self._places.__getitem__, chain.from_iterable(rows)),
+                         dtype=np.int64, count=counts.sum())
+        new = list(islice(reversed(self._places), len(self._places) - known))[::-1]
         if new:
             self.rows = self.rows.with_rows(self._encode(new))
-        counts = np.array([len(words) for words in rows], dtype=np.int64)
-        return np.fromiter((self._places[word] for words in rows for word in words),
-                           dtype=np.int64, count=counts.sum()), counts
+        uses = np.bincount(at, minlength=len(self._places))
+        uses[:known] += self._uses
+        self._uses = uses
+        return at, counts

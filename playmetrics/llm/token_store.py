@@ -6,8 +6,8 @@ continue on the next level, and a rank directory over the bitmap. The place of
 an id on the next level is the number of continuing ids before it, so any token
 is read with one look at each level, without decoding a block.
 
-Documents are written in ascending id order as Parquet rows of about two
-megabytes of text, each a segment with its documents' ids and lengths and its
+Documents are written in ascending id order as Parquet rows of about half a
+megabyte of text, each a segment with its documents' ids and lengths and its
 levels. The files lie wherever Spark can write, and a rerun task replaces its
 own output only.
 
@@ -39,8 +39,14 @@ RANK_BLOCK = 512
 LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?]*)")
 LOWER_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 # Python's str.split also cuts at these four control characters, which tokenizers take for marks.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+# Words of plain letters that are encoded as one text.
+WORDS_AT_ONCE = 256
+# Bytes of text encoded at once, as one segment of the files.
+SEGMENT_TEXT = 1 << 19
+# Words, and pieces of words, that a worker remembers.
+REMEMBERED = 150_000
 
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<long>, "
             "levels array<struct<chunks: binary, more: binary, ranks: binary>>")
@@ -107,15 +113,49 @@ class AddressableCodes:
 
 def words_of(text: str) -> list[str]:
     """The parts of a text between white space."""
-    return list(filter(None, WHITE_SPACE.split(text))) if SEPARATORS.search(text) else text.split()
+    if any(mark in text for mark in SEPARATORS):
+        return list(filter(None, WHITE_SPACE.split(text)))
+    return text.split()
 
 
-def _same_ids(tokenizer, quick) -> bool:
-    """Whether letters may be lower-cased, and cut from marks behind them, before encoding."""
-    def ids(encoder, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in encoder.encode_batch_fast(words, add_special_tokens=False)]
-    whole, letters, marks = ids(tokenizer, ["ÉTUDES?!", "études", "?!"])
-    return whole == letters + marks and [letters] == ids(quick, ["études"])
+def _ids(tokenizer, texts: list[str]) -> Ragged:
+    """One row of token ids for each text."""
+    found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    return Ragged(np.fromiter(chain.from_iterable(found), dtype=np.int32, count=lengths.sum()), lengths)
+
+
+class _LetterWords:
+    """Encodes words of lower-case Latin letters, many in one text.
+
+    The tokenizer marks the last token of each word, which tells the words of a
+    text apart. Its normalisation would leave such words as they are, so it is
+    left out.
+    """
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.normalizer = normalizers.Sequence([])
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(tokens.values(), default=0) + 1, dtype=bool)
+        self.last[[i for token, i in tokens.items() if suffix and token.endswith(suffix)]] = True
+
+    def __call__(self, words: list[str]) -> Ragged:
+        flat = _ids(self.tokenizer, [" ".join(words[at:at + WORDS_AT_ONCE])
+                                     for at in range(0, len(words), WORDS_AT_ONCE)]).flat
+        return Ragged(flat, np.diff(np.flatnonzero(self.last[flat]), prepend=-1))
+
+    def agrees_with(self, tokenizer) -> bool:
+        """Whether letters may be lower-cased, cut from marks behind them and encoded here."""
+        letters = [c for c in map(chr, range(256)) if LOWER_LETTERS.fullmatch(c)]
+        whole, cut = (_ids(tokenizer, x).flat for x in (["ÉTUDES?!"], ["études", "?!"]))
+        own, full = self(["études", *letters]), _ids(tokenizer, ["études", *letters])
+        return all(map(np.array_equal, (whole, own.flat, own.lengths), (cut, full.flat, full.lengths)))
 
 
 @lru_cache(maxsize=2)
@@ -123,26 +163,20 @@ def _word_encoder(vocabulary: str) -> WordStore:
     """A store of words encoded with the tokenizers library; words are cut at white space.
 
     Most words are letters with a few marks behind them. Where the tokenizer
-    allows it, their letters are encoded once in lower case, and without its
-    normalisation, which would leave them as they are and takes most of its time.
+    allows it, their letters are encoded once in lower case.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
-    tokenizer, quick = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
-    quick.normalizer = normalizers.Sequence([])
-    quick.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    for encoder in (tokenizer, quick):
-        encoder.encode_special_tokens = True  # their names in a text are ordinary text
+    from tokenizers import Tokenizer
+    tokenizer, letter_words = Tokenizer.from_str(vocabulary), _LetterWords(vocabulary)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    if not letter_words.agrees_with(tokenizer):
+        return WordStore(lambda words: _ids(tokenizer, words), REMEMBERED)
 
     def encode(pieces: list[str]) -> Ragged:
-        plain = [shortcut and LOWER_LETTERS.fullmatch(piece) is not None for piece in pieces]
-        fast = iter(quick.encode_batch_fast(list(compress(pieces, plain)), add_special_tokens=False))
-        full = iter(tokenizer.encode_batch_fast(
-            [piece for piece, known in zip(pieces, plain) if not known], add_special_tokens=False))
-        found = [next(fast if known else full).ids for known in plain]
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        return Ragged(np.fromiter(chain.from_iterable(found), dtype=np.int32, count=lengths.sum()),
-                      lengths)
+        plain = np.array([LOWER_LETTERS.fullmatch(piece) is not None for piece in pieces])
+        found = letter_words(list(compress(pieces, plain))).with_rows(
+            _ids(tokenizer, list(compress(pieces, ~plain))))
+        return found.take(np.argsort(np.argsort(~plain, kind="stable")))
 
     def cut(word: str) -> list[str]:
         found = LETTERS_AND_MARKS.fullmatch(word)
@@ -152,9 +186,8 @@ def _word_encoder(vocabulary: str) -> WordStore:
         at, counts = pieces.places([cut(word) for word in words])
         return pieces.rows.take(at).merged(counts)
 
-    shortcut = _same_ids(tokenizer, quick)
-    pieces = WordStore(encode)
-    return WordStore(encode_cut) if shortcut else pieces
+    pieces = WordStore(encode, REMEMBERED)
+    return WordStore(encode_cut, REMEMBERED)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int,
@@ -170,7 +203,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         store, part, segment = _word_encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             text = batch.column(1).fill_null("")
-            for first, last in row_chunks(utf8(text)[1]):
+            for first, last in row_chunks(utf8(text)[1], SEGMENT_TEXT):
                 rows = text.slice(first, last - first).to_pylist()
                 at, counts = store.places([words_of(row) for row in rows])
                 end = Ragged(np.array([end_id], dtype=np.int32), np.ones(1, dtype=np.int64))

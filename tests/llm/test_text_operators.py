@@ -23,6 +23,7 @@ from playmetrics.llm import (
     token_store,
     trie_lm,
 )
+from playmetrics.llm.ragged import Ragged, WordStore
 from playmetrics.llm.succinct import EliasFano
 from playmetrics.session import run_folder
 
@@ -170,6 +171,23 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows):
         start += len(ids)
 
 
+def test_a_full_word_store_keeps_what_is_used_most():
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return Ragged(np.array([ord(c) for w in words for c in w]), np.array([len(w) for w in words]))
+    store, rng = WordStore(encode, remembered=20), random.Random(3)
+    for _ in range(50):
+        rows = [["the", "of"] + [str(rng.randrange(10**6)) for _ in range(rng.randrange(4))]
+                for _ in range(5)] + [[]]
+        at, counts = store.places(rows)
+        found = store.rows.take(at).merged(counts)
+        assert "".join(map(chr, found.flat)) == "".join(w for row in rows for w in row)
+        assert found.lengths.tolist() == [len("".join(row)) for row in rows]
+    assert encoded.count("the") == encoded.count("of") == 1
+
+
 def test_odd_words_get_the_tokenizer_s_ids(spark):
     from tokenizers import Tokenizer
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
