@@ -11,6 +11,10 @@ short. Texts are judged whole, whatever their length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,20 +53,30 @@ def words_of(text: Column) -> Column:
         F.split(inner, r"[\x20\x09-\x0D]+"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; Spark repeats shared parts of array functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def good_line(line: Column) -> Column:
     """Whether a line reads as text: punctuation, navigation, shouting and boilerplate rules."""
-    spaced = _count_of(F.btrim(line, F.lit(WHITE)), WHITE) + 1
-    # Two characters count as a word where no spaces part them; only such lines have so long "words".
-    words = F.when(F.length(line) > 8 * spaced, F.greatest(
-        spaced, (F.regexp_count(line, F.lit(UNSPACED)) / 2).cast("int"))).otherwise(spaced)
-    lower = F.lower(line)
-    marked = _count_of(line, LINE_MARKS) * 3 > words
-    shouted = (words >= 5) & (F.upper(line) == line) & (lower != line)
-    menu = (words < 3) & ~line.rlike(rf"[{SENTENCE_ENDS}][\x20\x09-\x0D]*$")
-    boilerplate = F.lit(False)
-    for phrase in BOILERPLATE:
-        boilerplate = boilerplate | F.contains(lower, F.lit(phrase))
-    return ~(marked | shouted | menu | boilerplate)
+    def words(spaced: Column) -> Column:
+        # Two characters count as a word where no spaces part them; only such lines have so long "words".
+        return F.when(F.length(line) > 8 * spaced, F.greatest(
+            spaced, (F.regexp_count(line, F.lit(UNSPACED)) / 2).cast("int"))).otherwise(spaced)
+
+    def odd_for(words: Column) -> Column:
+        marked = _count_of(line, LINE_MARKS) * 3 > words
+        shouted = (words >= 5) & (F.upper(line) == line) & (F.lower(line) != line)
+        menu = (words < 3) & ~line.rlike(rf"[{SENTENCE_ENDS}][\x20\x09-\x0D]*$")
+        return marked | shouted | menu
+
+    def boilerplate(lower: Column) -> Column:
+        return reduce(or_, (F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE))
+
+    spaced = _once(F.btrim(line, F.lit(WHITE)), lambda inner: _count_of(inner, WHITE) + 1)
+    odd = _once(spaced, lambda n: _once(words(n), odd_for))
+    return ~(odd | _once(F.lower(line), boilerplate))
 
 
 def _repeated_windows(words: Column) -> Column:
