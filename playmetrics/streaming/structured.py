@@ -1,9 +1,10 @@
 """Structured Streaming jobs over stream files as they land.
 
-Files are read with the declared play schema, one file per micro-batch in
-landing (modification-time) order, so each file is one arrival step. A
-stream checkpoint records which files were read, so a restart neither skips
-nor repeats a file.
+Files are read with the declared play schema, in landing (modification-time)
+order. A micro-batch takes as many waiting files as make up
+``BYTES_PER_TRIGGER``, so a backlog of many small files costs few micro-batches;
+no result depends on how files fall into them. A stream checkpoint records which
+files were read, so a restart neither skips nor repeats a file.
 
 * ``enriched_append`` writes enriched plays with Spark's file sink, whose
   commit log makes every file's rows appear exactly once.
@@ -31,12 +32,21 @@ from playmetrics.sources.csv import csv_batch_scan
 
 # Plays as staged per landing file: the text columns and the file they came from.
 PLAY_FILE_SCHEMA = schemas.PLAYS
+# Size of the files that one micro-batch reads, unless a number of files is given.
+BYTES_PER_TRIGGER = 1 << 30
 STREAM_OUTPUT_COLUMNS = ["track_id", "user_id", "listen_time", "user_country", "track_genre",
                          "duration_seconds", "listen_date", "source_file"]
 
 
+def _share_of_files(files_per_trigger: int | None) -> dict[str, str]:
+    """Options of a file stream that say how much one micro-batch reads, however old the files are."""
+    share = ({"maxBytesPerTrigger": str(BYTES_PER_TRIGGER)} if files_per_trigger is None
+             else {"maxFilesPerTrigger": str(files_per_trigger)})
+    return share | {"maxFileAge": "36500d"}
+
+
 def play_file_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
-                     files_per_trigger: int = 1) -> DataFrame:
+                     files_per_trigger: int | None = None) -> DataFrame:
     """Stream of play rows from files landing in ``landing_dir`` (oldest first).
 
     ``maxFileAge`` is lifted so a file that lands long after the first one
@@ -45,9 +55,7 @@ def play_file_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet"
     columns (their header must name them, in order) and ``source_file`` is
     the file's path.
     """
-    reader = (spark.readStream.format(fmt)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", "36500d"))
+    reader = spark.readStream.format(fmt).options(**_share_of_files(files_per_trigger))
     if fmt != "csv":
         return reader.schema(PLAY_FILE_SCHEMA).load(landing_dir)
     text_columns = T.StructType([T.StructField(c, T.StringType()) for c in schemas.PLAY_COLUMNS])
@@ -56,11 +64,11 @@ def play_file_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet"
     return rows.select(*schemas.PLAY_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
 
 
-def clean_stream(stream: DataFrame, readable_files: DataFrame) -> DataFrame:
+def clean_stream(stream: DataFrame, readable_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean plays of files whose header names every play column (files listed in ``path``)."""
     readable = sized_broadcast(readable_files.select(F.col("path").alias("source_file")))
     return enrich.drop_incomplete(enrich.parse_plays(stream.join(readable, "source_file",
-                                                                 "left_semi")))
+                                                                 "left_semi"), keep))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -113,13 +121,13 @@ def daily_genre_counts(stream: DataFrame, readable_files: DataFrame, listeners:
 
     Before a file is read, the watermark is the latest play time of all
     earlier files minus the allowed delay; a play whose day ends at or before
-    it is dropped. Spark's built-in late-row filter applies the watermark in
-    force for the previous micro-batch, one file behind that rule, so this
-    job keeps the running maximum itself: a one-row state per micro-batch (``{table}/_max``),
-    written next to that batch's counts, and a replayed batch rewrites both.
-    A day is final once its end is at or before the current watermark; its
-    counts are then emitted once, under ``{table}/closed/batch_id=N`` for the
-    file that closed it. The returned frame holds every day's counts so far.
+    it is dropped. Spark's built-in late-row filter applies one watermark to a
+    whole micro-batch, so this job keeps each file's latest play time itself
+    (``{table}/_max``), written next to that batch's counts, and a replayed
+    batch rewrites both. A day is final once its end is at or before the current
+    watermark; its counts are then emitted once, under
+    ``{table}/closed/batch_id=N`` for the micro-batch that closed it. The
+    returned frame holds every day's counts so far.
     """
     spark = stream.sparkSession
     delay_us = int(allowed_delay_hours * 3600 * 1_000_000)
@@ -128,27 +136,35 @@ def daily_genre_counts(stream: DataFrame, readable_files: DataFrame, listeners:
                                  T.StructField("listen_count", T.LongType())])
     count_schema_with_batch = T.StructType(count_schema.fields
                                            + [T.StructField("batch_id", T.LongType())])
-    clean = clean_stream(stream, readable_files)
-    joined = enrich.enrich(clean, listeners, tracks)
+    file = ["landed_at", "source_file"]
+    clean = clean_stream(stream.select("*", F.col("_metadata.file_modification_time").alias("landed_at")),
+                         readable_files, ["landed_at"])
     max_schema = T.StructType([T.StructField("max_us", T.LongType()),
+                               T.StructField("landed_at", T.TimestampType()),
+                               T.StructField("source_file", T.StringType()),
                                T.StructField("batch_id", T.LongType())])
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        earlier = (spark.read.schema(max_schema).parquet(f"{table}/_max")
-                   .where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0])
+        (batch.groupBy(*file).agg(F.max(F.unix_micros("listen_time")).alias("max_us"))
+         .write.mode("overwrite").parquet(f"{table}/_max/batch_id={batch_id}"))
+        seen = batch.sparkSession.read.schema(max_schema).parquet(f"{table}/_max")
+        earlier, latest = seen.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("max_us"))),
+            F.max(F.when(F.col("batch_id") == batch_id, F.col("max_us")))).first()
+        # One row for each file of the micro-batch: the latest play before it.
+        before_file = Window.orderBy(*file).rowsBetween(Window.unboundedPreceding, -1)
+        marks = seen.where(F.col("batch_id") == batch_id).select(*file, (F.greatest(
+            F.lit(earlier).cast("long"), F.max("max_us").over(before_file)) - delay_us).alias("watermark"))
         day_end_us = F.unix_micros(F.to_timestamp(F.date_add(F.to_date("listen_time"), 1)))
-        rows = batch
-        if earlier is not None:
-            rows = batch.where(day_end_us > F.lit(earlier - delay_us))
-        counts = (rows.groupBy(F.to_date("listen_time").alias("date"), "track_genre")
+        rows = batch.join(sized_broadcast(marks), file).where(
+            F.col("watermark").isNull() | (day_end_us > F.col("watermark")))
+        counts = (enrich.enrich(rows, listeners, tracks)
+                  .groupBy(F.col("listen_date").alias("date"), "track_genre")
                   .agg(F.count(F.lit(1)).alias("listen_count")))
         counts.write.mode("overwrite").parquet(f"{table}/counts/batch_id={batch_id}")
-        seen = batch.agg(F.max(F.unix_micros("listen_time")).alias("max_us"))
-        seen.write.mode("overwrite").parquet(f"{table}/_max/batch_id={batch_id}")
-        latest = spark.read.parquet(f"{table}/_max/batch_id={batch_id}").first()[0]
         if latest is None:
             return
-        # Days whose end the watermark passes with this file are final: emit them once.
+        # Days whose end the watermark passes with these files are final: emit them once.
         now = max(latest, earlier if earlier is not None else latest) - delay_us
         before = (earlier - delay_us) if earlier is not None else None
         day_end = F.unix_micros(F.to_timestamp(F.date_add("date", 1)))
@@ -167,7 +183,7 @@ def daily_genre_counts(stream: DataFrame, readable_files: DataFrame, listeners:
         f"{table}/counts/batch_id=-1")
     spark.createDataFrame([], count_schema).write.mode("overwrite").parquet(
         f"{table}/closed/batch_id=-1")
-    _run(joined.writeStream.foreachBatch(step), checkpoint)
+    _run(clean.writeStream.foreachBatch(step), checkpoint)
     counts = spark.read.schema(count_schema_with_batch).parquet(f"{table}/counts")
     return (counts.groupBy("date", "track_genre")
             .agg(F.sum("listen_count").cast("bigint").alias("listen_count")))
@@ -261,11 +277,11 @@ def ingest_and_archive(spark: SparkSession, landing_dir: str, archive_dir: str,
     for file in arrivals(spark, landing_dir):
         move_file(spark, file.path, f"{incoming}/{file.name}")
     listing = (spark.readStream.format("binaryFile").schema(_LISTING)
-               .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d")
+               .options(**_share_of_files(files_per_trigger))
                .option("recursiveFileLookup", True).load(incoming).select("path"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in batch.collect()]  # at most files_per_trigger
+        paths = [row.path for row in batch.collect()]  # the names of one micro-batch's files
         plays = _plays_of_batch(spark, paths, fmt)
         clean = (enrich.drop_incomplete(enrich.parse_plays(plays)) if readable_files is None
                  or fmt == "csv" else clean_stream(plays, readable_files))
