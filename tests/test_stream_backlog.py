@@ -49,3 +49,13 @@ def test_watermark_moves_with_each_file_of_a_micro_batch(spark, backlog, dimensi
         counts = structured.daily_genre_counts(stream, files, *dimensions, run_folder(spark, "counts"), checkpoint)
         assert sorted((r.date.day, r.listen_count) for r in counts.collect()) == [(1, 3), (5, 2)]
         assert micro_batches(checkpoint) == batches
+
+
+def test_repeats_within_a_backlog_are_counted_once(spark, backlog):
+    landing, files = backlog
+    checkpoint = run_folder(spark, "ckpt")
+    plays = structured.dedup_plays(structured.play_file_stream(spark, landing, "csv"), files, files,
+                                   run_folder(spark, "dedup"), checkpoint).collect()
+    assert len(plays) == 5
+    assert [r.first_file[-5:] for r in plays if r.copies == 2] == ["0.csv"]
+    assert micro_batches(checkpoint) == 1
