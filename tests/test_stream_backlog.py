@@ -59,3 +59,13 @@ def test_repeats_within_a_backlog_are_counted_once(spark, backlog):
     assert len(plays) == 5
     assert [r.first_file[-5:] for r in plays if r.copies == 2] == ["0.csv"]
     assert micro_batches(checkpoint) == 1
+
+
+def test_a_backlog_is_appended_at_once(spark, backlog, dimensions):
+    landing, files = backlog
+    store, checkpoint = run_folder(spark, "store"), run_folder(spark, "ckpt")
+    for _ in range(2):  # the second run finds nothing new
+        structured.enriched_append(structured.play_file_stream(spark, landing, "csv"), files, *dimensions,
+                                   store, checkpoint)
+        assert structured.read_store(spark, store).count() == 6
+        assert micro_batches(checkpoint) == 1
