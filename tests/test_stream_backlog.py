@@ -69,3 +69,13 @@ def test_a_backlog_is_appended_at_once(spark, backlog, dimensions):
                                    store, checkpoint)
         assert structured.read_store(spark, store).count() == 6
         assert micro_batches(checkpoint) == 1
+
+
+def test_hot_tracks_of_a_backlog(spark, backlog):
+    landing, files = backlog
+    checkpoint = run_folder(spark, "ckpt")
+    hot = structured.hourly_hot_tracks(structured.play_file_stream(spark, landing, "csv"), files,
+                                       run_folder(spark, "hot"), checkpoint, min_plays=2)
+    assert sorted((r.hour_start.day, r.hour_start.hour, r.plays) for r in hot.collect()) == [
+        (1, 8, 3), (5, 9, 2)]
+    assert micro_batches(checkpoint) == 1
