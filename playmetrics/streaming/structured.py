@@ -256,7 +256,7 @@ def _plays_of_batch(spark: SparkSession, paths: list[str], fmt: str) -> DataFram
 def ingest_and_archive(spark: SparkSession, landing_dir: str, archive_dir: str,
                        readable_files: DataFrame | None, listeners: DataFrame, tracks: DataFrame,
                        store_root: str, checkpoint: str, fmt: str = "parquet",
-                       run_date=None, files_per_trigger: int = 1) -> None:
+                       run_date=None, files_per_trigger: int | None = None) -> None:
     """Ingest landed stream files once each, recompute touched days' KPIs, archive the files.
 
     A file stream remembers paths and would never read a name again. Landed

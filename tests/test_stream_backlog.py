@@ -79,3 +79,13 @@ def test_hot_tracks_of_a_backlog(spark, backlog):
     assert sorted((r.hour_start.day, r.hour_start.hour, r.plays) for r in hot.collect()) == [
         (1, 8, 3), (5, 9, 2)]
     assert micro_batches(checkpoint) == 1
+
+
+def test_a_backlog_is_ingested_and_archived_at_once(spark, backlog, dimensions, tmp_path_factory):
+    landing, _ = backlog
+    archive, checkpoint = tmp_path_factory.mktemp("archive"), run_folder(spark, "ckpt")
+    store = run_folder(spark, "ingest")
+    structured.ingest_and_archive(spark, landing, str(archive), None, *dimensions, store, checkpoint, "csv")
+    assert sorted((r.date.day, r.listen_count) for r in spark.read.parquet(f"{store}/kpis").collect()) == [
+        (1, 4), (5, 2)]
+    assert micro_batches(checkpoint) == 1 and len(list(archive.glob("*.csv"))) == 3
