@@ -39,7 +39,7 @@ def enriched_plays(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """
     t = inputs(spark, root)
     path = run_folder(spark, "enriched_plays")
-    write_enriched(enriched(t, run_date), path)
+    write_enriched(enriched(t, run_date, ["listen_date"]), path)
     return read_enriched(spark, path)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from playmetrics import schemas
 from playmetrics.plans import analytics_reports, kpi_reports
 from playmetrics.plans.common import inputs, kpi_rows
-from playmetrics.operators import kpis
+from playmetrics.operators import enrich, kpis
 from playmetrics.sinks.parquet import read_day, write_enriched
 from playmetrics.session import run_folder
 
@@ -76,3 +78,14 @@ def test_plays_are_not_shuffled_by_file(spark, root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "hashpartitioning(source_file" not in plan
+
+
+def test_stored_plays_move_before_song_attributes_are_joined(spark):
+    plays = spark.createDataFrame([("t1", 1, dt.datetime(2024, 6, 25, 8), "a.csv")],
+                                  "track_id string, user_id long, listen_time timestamp, source_file string")
+    listeners, tracks = (spark.createDataFrame([], s) for s in (schemas.LISTENERS, schemas.TRACKS))
+    enriched = enrich.enrich(plays, listeners, tracks, together=["source_file", "listen_date"])
+    plan = enriched._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RebalancePartitions") == 1
+    assert plan.index("Join LeftOuter, (track_id") < plan.index("RebalancePartitions")
+    assert enriched.count() == 1
