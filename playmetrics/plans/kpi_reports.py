@@ -258,7 +258,7 @@ def day_partition_read(spark: SparkSession, root: str, day: str = "2024-06-15")
     """Store enriched plays by day, then read back only the stored folder of ``day``."""
     t = inputs(spark, root)
     path = run_folder(spark, "enriched_plays")
-    write_enriched(enriched(t), path)
+    write_enriched(enriched(t, together=["listen_date"]), path)
     return read_day(spark, path, day).select(*DAY_PARTITION_COLUMNS)
 
 
