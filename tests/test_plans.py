@@ -89,3 +89,18 @@ def test_stored_plays_move_before_song_attributes_are_joined(spark):
     assert plan.count("RebalancePartitions") == 1
     assert plan.index("Join LeftOuter, (track_id") < plan.index("RebalancePartitions")
     assert enriched.count() == 1
+
+
+def test_wide_plays_are_not_shuffled_again_by_day(spark):
+    """With dimensions too large to be broadcast, the joins already shuffle the plays."""
+    plays = spark.createDataFrame([("t1", 1, dt.datetime(2024, 6, 25, 8), "a.csv")],
+                                  "track_id string, user_id long, listen_time timestamp, source_file string")
+    listeners, tracks = (spark.createDataFrame([(None,) * len(s.fields)], s)
+                         for s in (schemas.LISTENERS, schemas.TRACKS))
+    spark.conf.set("playmetrics.broadcast.maxBytes", "1")
+    try:
+        moves = [enrich.enrich(plays, listeners, tracks, together=by)._jdf.queryExecution().analyzed()
+                 .toString().count("RebalancePartitions") for by in (["listen_date"], ["source_file", "listen_date"])]
+    finally:
+        spark.conf.unset("playmetrics.broadcast.maxBytes")
+    assert moves == [0, 1]
