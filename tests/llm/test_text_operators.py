@@ -263,6 +263,24 @@ def test_near_copies_lose_no_link(spark, no_docs, monkeypatch, size, percent, bl
     assert ngram_join.near_copies(no_docs).count() == 0
 
 
+def test_a_shared_passage_makes_no_family(spark, monkeypatch):
+    rng, compared = random.Random(3), set()
+    passage = " ".join(f"licence{i}" for i in range(100))
+    texts = [f"{' '.join(f'word{rng.randrange(10**6)}' for _ in range(200))} {passage}" for _ in range(60)]
+    # Made-up near copies: one of text 1, and more of text 2 than a rare word may have.
+    copies = {60: 1} | {61 + i: 2 for i in range(2 * ngram_join.RARE_WORD)}
+    rows = [*enumerate(texts), *((i, f"{texts[of]} end{i}") for i, of in copies.items())]
+    in_blocks = ngram_join._in_blocks
+
+    def seen(members, percent):
+        compared.update(row.id for row in members.collect())
+        return in_blocks(members, percent)
+    monkeypatch.setattr(ngram_join, "_in_blocks", seen)
+    out = ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in out.collect()} == {i: copies.get(i, i) for i, _ in rows}
+    assert compared == {1, 2, *copies}
+
+
 def test_monotone_sequences():
     rng = np.random.default_rng(3)
     for size, top in ((1, 1), (7, 3), (4000, 10**9), (3000, 4000)):
